@@ -78,3 +78,13 @@ def any_differs(left_prefix: str, right_prefix: str, cols: list[str], null_safe:
     for c in cols:
         cond = cond | differs(F.col(f"{left_prefix}.{c}"), F.col(f"{right_prefix}.{c}"), null_safe)
     return cond
+
+
+def timestamp_literal(value, data_type: str = "timestamp") -> Column:
+    """A timestamp literal built from its text, so the Python process time zone plays no part.
+
+    ``timestamp`` reads the text in the session time zone; ``timestamp_ntz``
+    keeps it as a wall-clock value.
+    """
+    text = value.strftime("%Y-%m-%d %H:%M:%S.%f") if hasattr(value, "strftime") else str(value)
+    return F.lit(text).cast(data_type)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.positions import ordered_positions
@@ -30,14 +30,24 @@ def max_key(dim: DataFrame | None, key_col: str) -> int:
     return int(max_key_frame(dim, key_col).first()["max_key"])
 
 
+# Up to this many new members are numbered by one window in one task; more are range-bucketed.
+SINGLE_TASK_MEMBERS = 200_000
+
+
 def assign_surrogate_keys(members: DataFrame, key_col: str, order_by: Sequence[str],
-                          start_after: int = 0) -> DataFrame:
+                          start_after: int = 0,
+                          single_task_limit: int = SINGLE_TASK_MEMBERS) -> DataFrame:
     """Give each row ``start_after + position`` in ``order_by`` order as ``key_col``.
 
     ``order_by`` should identify rows uniquely (business keys do); rows tied on
-    it are numbered in an arbitrary order.
+    it are numbered in an arbitrary order. A batch of new members counted at
+    no more than ``single_task_limit`` rows is numbered by a single window;
+    larger batches use :func:`ordered_positions`, which spreads the work.
     """
-    numbered = ordered_positions(members, [F.col(c).asc_nulls_first() for c in order_by],
-                                 position_col="_position")
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    if members.limit(single_task_limit + 1).count() <= single_task_limit:
+        numbered = members.withColumn("_position", F.row_number().over(Window.orderBy(*order)))
+    else:
+        numbered = ordered_positions(members, order, position_col="_position")
     return (numbered.withColumn(key_col, (F.col("_position") + F.lit(start_after)).cast("long"))
             .drop("_position"))

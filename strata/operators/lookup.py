@@ -1,0 +1,28 @@
+"""Dimension lookups with a broadcast decided by a checked size.
+
+A lookup side is broadcast only when a count shows it is below a row bound;
+otherwise the join shuffles and adaptive execution splits partitions skewed by
+a hot key (the guest account) on the large side.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, sent whole to every executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` with a broadcast hint when it holds at most ``max_rows`` rows."""
+    n = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if n <= max_rows else lookup
+
+
+def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left",
+                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``lookup`` (unique on ``on``) to ``df``, broadcasting it when small enough."""
+    return df.join(broadcast_if_small(lookup, max_rows), list(on), how)

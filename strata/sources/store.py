@@ -122,5 +122,11 @@ class TableStore:
         entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
         self._versions[name] = nxt
         if register:
-            register_table(self.spark, self.table_name(name), target)
+            self.publish(name)
         return self.spark.read.parquet(target)
+
+    def publish(self, name: str) -> None:
+        """Point the catalog table ``name`` at its current version."""
+        v = self.version(name)
+        if v is not None:
+            register_table(self.spark, self.table_name(name), self._version_path(name, v))
