@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else \
             v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -36,8 +36,25 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return float(f"{x:.6g}")
+    if isinstance(x, tuple):
+        return tuple(_sortable(v) for v in x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x).__name__), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x).__name__), _sortable(x) if x is not None else 0)
+                 for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def normalized(rows) -> list[tuple]:
@@ -54,5 +71,5 @@ def assert_same(spark_df, source_dir: str, sql: str, check_columns: bool = True)
     e, g = normalized(expected), normalized([tuple(r) for r in got])
     assert len(e) == len(g), f"row counts differ: expected {len(e)}, got {len(g)}"
     for a, b in zip(e, g):
-        assert a == b, f"first differing row:\n expected {a}\n got      {b}"
+        assert _close(a, b), f"first differing row:\n expected {a}\n got      {b}"
     return len(e)
