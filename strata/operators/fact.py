@@ -33,9 +33,9 @@ def customer_keys(dim_customer: DataFrame) -> DataFrame:
 
 
 def product_keys(dim_product: DataFrame) -> DataFrame:
-    """Products with an active version; the product key is the product_id itself."""
+    """Products with an active version (one each); the product key is the product_id itself."""
     return (dim_product.filter(F.col("end_date").isNull())
-            .select("product_id", F.col("product_id").alias("_pk")).distinct())
+            .select("product_id", F.col("product_id").alias("_pk")))
 
 
 def attach_keys(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:

@@ -48,9 +48,29 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's parallelism.
+
+    A dataset stored as a few large single-row-group files is read by a few
+    tasks, which then run every narrow step after the scan alone. A
+    round-robin repartition spreads them; Catalyst still pushes filters and
+    column pruning below it into the scan. Large multi-file inputs already
+    have enough partitions and are returned unchanged.
+    """
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read dataset ``name`` from a source folder."""
-    return spark.read.parquet(table_path(source_dir, name))
+    """Read dataset ``name`` from a source folder.
+
+    The fact-sized order lines are spread over the session's parallelism; the
+    master data is read as stored.
+    """
+    df = spark.read.parquet(table_path(source_dir, name))
+    return spread(df) if name == ORDER_LINES else df
 
 
 class Sources:
