@@ -25,10 +25,20 @@ from strata.session import checkpoint_root, configure
 from strata.sources.landing import Sources
 
 
+def lines_for_analysis(order_lines: DataFrame) -> DataFrame:
+    """Current lines without the rescue column.
+
+    The rescue column is the last tie-break of the current-line choice, so
+    dropping it first leaves every other column of the winner unchanged while
+    letting the scan skip it.
+    """
+    return current_lines(order_lines.drop("_rescued_data"))
+
+
 def dated_lines(order_lines: DataFrame) -> DataFrame:
     """Current lines with the parsed order time, its year and its month."""
     t = order_time("order_date")
-    return (current_lines(order_lines)
+    return (lines_for_analysis(order_lines)
             .withColumn("order_time", t)
             .withColumn("year", F.year("order_time"))
             .withColumn("month", month_start("order_time")))
@@ -54,7 +64,7 @@ def revenue_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_per_region_year(lines: DataFrame, customers: DataFrame, regions: DataFrame) -> DataFrame:
     per_customer = lines.groupBy("year", "customer_id").agg(F.sum("total_amount").alias("rev"))
-    home = latest_customers(customers).select("customer_id", "region_id")
+    home = latest_customers(customers.drop("_rescued_data")).select("customer_id", "region_id")
     with_region = per_customer.join(home, "customer_id", "left")
     names = regions.select("region_id", "region_name")
     named = lookup_join(with_region, names, ["region_id"])
@@ -69,7 +79,9 @@ def revenue_by_region_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _category_of(products: DataFrame) -> DataFrame:
-    return latest_products(products).select("product_id", "category")
+    """Latest category per product; description and rescue column only break later ties."""
+    return latest_products(products.drop("description", "_rescued_data")).select(
+        "product_id", "category")
 
 
 def revenue_per_category_month(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -137,7 +149,7 @@ def top_products(lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five best-selling products by revenue in each category, ties included."""
     s = _src(spark, source_dir)
-    return top_products(current_lines(s.order_lines), s.products)
+    return top_products(lines_for_analysis(s.order_lines), s.products)
 
 
 # -- customers ------------------------------------------------------------------------------
@@ -236,7 +248,7 @@ def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customers_in_regions(customers: DataFrame, regions: DataFrame) -> DataFrame:
-    counts = latest_customers(customers).groupBy("region_id").agg(
+    counts = latest_customers(customers.drop("_rescued_data")).groupBy("region_id").agg(
         F.count(F.lit(1)).alias("customers"))
     return lookup_join(counts, regions.select("region_id", "region_name"), ["region_id"]).select(
         "region_id", "region_name", "customers")
@@ -289,7 +301,7 @@ def approx_top_products(spark: SparkSession, source_dir: str,
     Counts are exact (a map-side combined group-by), which satisfies any
     approximation bound; only the total line count reaches the driver.
     """
-    lines = current_lines(_src(spark, source_dir).order_lines).filter(
+    lines = lines_for_analysis(_src(spark, source_dir).order_lines).filter(
         F.col("product_id").isNotNull())
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
     total = lines.count()

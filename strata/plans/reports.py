@@ -82,7 +82,7 @@ def orphans(lines: DataFrame, customers: DataFrame, products: DataFrame) -> Data
 def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current order lines whose customer or product never landed."""
     s = _src(spark, source_dir)
-    return orphans(current_lines(s.order_lines), s.customers, s.products)
+    return orphans(current_lines(s.order_lines.drop("_rescued_data")), s.customers, s.products)
 
 
 def landed_before_customer(lines: DataFrame, customers: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def landed_before_customer(lines: DataFrame, customers: DataFrame) -> DataFrame:
 def late_arriving_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current order lines that landed before their customer was first delivered."""
     s = _src(spark, source_dir)
-    return landed_before_customer(current_lines(s.order_lines), s.customers)
+    return landed_before_customer(current_lines(s.order_lines.drop("_rescued_data")), s.customers)
 
 
 def copies_per_file(df: DataFrame, dataset: str) -> DataFrame:
