@@ -1,6 +1,6 @@
 """Rankings within a group: dense rank, rank with gaps and unique position.
 
-The reference pipeline ranks orders within each year by amount. A window
+The silver order job ranks orders within each year by amount. A window
 partitioned by year would sort each year's rows in one task, and there are
 only a handful of years, so at scale a few tasks would each hold a quarter of
 the table. Instead:

@@ -308,7 +308,7 @@ def approx_top_products(spark: SparkSession, source_dir: str,
     return counts.filter(F.col("lines") >= F.lit(min_share * total))
 
 
-# -- DuckDB reference statements -----------------------------------------------------------
+# -- DuckDB statements of the expected results -----------------------------------------------------------
 
 def _dated() -> str:
     from strata.plans import sql_fragments as q

@@ -332,7 +332,7 @@ def upsert_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return upsert(target, source, LINE_KEY, null_safe=True)
 
 
-# -- DuckDB reference statements -----------------------------------------------------------
+# -- DuckDB statements of the expected results -----------------------------------------------------------
 # Closed forms of the loads: a customer's key follows (first landing month, customer_id); a
 # product's versions are its per-load latest rows with unchanged tracked values collapsed; the
 # fact is the current lines landed before the last cut-off with keys of members landed by then.

@@ -120,7 +120,7 @@ def duplicate_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame
     return out
 
 
-# -- DuckDB reference statements -----------------------------------------------------------
+# -- DuckDB statements of the expected results -----------------------------------------------------------
 
 def _q():
     from strata.plans import sql_fragments as q

@@ -1,6 +1,7 @@
-"""Shared pieces of the DuckDB reference SQL that the tests compare jobs against.
+"""Shared pieces of the DuckDB statements that state the jobs' expected results.
 
-Each job module keeps its own reference statement beside its code; these are
+Each job module keeps its own statement beside its code, and the tests compare
+the job with it; these are
 the definitions several statements share, written once.
 """
 

@@ -1,4 +1,4 @@
-"""Analytics and report jobs against their reference SQL, plus approximation bounds."""
+"""Analytics and report jobs against their expected-result SQL, plus approximation bounds."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, job, sql):
+def test_matches_expected_sql(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), small_dir, sql)
 
 

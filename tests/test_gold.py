@@ -1,4 +1,4 @@
-"""Dimension and fact loads against closed-form reference SQL, plus load laws."""
+"""Dimension and fact loads against closed-form expected-result SQL, plus load laws."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, job, sql):
+def test_matches_expected_sql(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), small_dir, sql)
 
 

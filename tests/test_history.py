@@ -1,4 +1,4 @@
-"""Product change history jobs against reference SQL, and the history laws."""
+"""Product change history jobs against expected-result SQL, and the history laws."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_expected_sql(spark, data_root, folder, job, sql):
     d = f"{data_root}/{folder}"
     assert_same(job(spark, d), d, sql)
 

@@ -136,3 +136,16 @@ def test_conform_casts_and_orders_columns(spark):
 def test_customer_ordering_is_full():
     assert CUSTOMER_ORDER[:2] == ["delivered_at", "delivery_file"]
     assert latest_by_key is not None
+
+
+def test_distributed_rankings_match_windows(spark):
+    from strata.operators.ranking import add_rankings, window_rankings
+    # Made-up amounts with many ties, NULL amounts and a NULL group.
+    df = spark.range(0, 4000).select(
+        F.when(F.col("id") % 11 == 0, None).otherwise(F.col("id") % 3).alias("year"),
+        F.when(F.col("id") % 13 == 0, None).otherwise((F.col("id") * 7) % 29).cast("double")
+        .alias("amount"), F.col("id"))
+    tie = [F.col("id").asc()]
+    got = add_rankings(df, ["year"], "amount", tie_break=tie, buckets=6)
+    want = window_rankings(df, ["year"], "amount", tie_break=tie)
+    assert _rows(got) == _rows(want.select(*got.columns))

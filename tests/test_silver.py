@@ -1,4 +1,4 @@
-"""The silver snapshots and exploration queries against their reference SQL."""
+"""The silver snapshots and exploration queries against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, job, sql):
+def test_matches_expected_sql(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), small_dir, sql) > 0
 
 
