@@ -73,13 +73,18 @@ def stream_silver_orders(spark: SparkSession, bronze_dir: str, schema: StructTyp
 
 def stage_products(spark: SparkSession, bronze_dir: str, schema: StructType, stage_dir: str,
                    checkpoint_dir: str, discount_function: str,
-                   view: str = "product_stage") -> DataFrame:
-    """Append each new bronze product row, cleaned like silver, to a staging table; expose a view."""
+                   table: str = "gold.product_stage", view: str = "product_stage_view") -> DataFrame:
+    """Append each new bronze product row, cleaned like silver, to a staging table; expose a view.
+
+    The staging table is registered by name; the view over it is what the
+    dimension build reads.
+    """
     configure(spark)
     cleaned = clean_products(file_stream(spark, bronze_dir, schema), discount_function)
     _drain(cleaned.writeStream.format("parquet").outputMode("append")
            .option("checkpointLocation", checkpoint_dir).option("path", stage_dir))
-    spark.read.parquet(stage_dir).createOrReplaceTempView(view)
+    register_table(spark, table, stage_dir)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM {table}")
     return spark.table(view)
 
 
