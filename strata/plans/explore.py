@@ -33,7 +33,8 @@ def count_by_domain(silver_customers: DataFrame) -> DataFrame:
         F.count("customer_id").alias("total_customers"))
     ranked = ordered_positions(counts, [F.col("total_customers").desc(),
                                         F.col("domains").asc_nulls_last()])
-    return ranked.select("domains", "total_customers", F.col("position").cast("int"))
+    return (ranked.select("domains", "total_customers", F.col("position").cast("int"))
+            .orderBy("position"))
 
 
 def customers_per_domain(spark: SparkSession, source_dir: str) -> DataFrame:

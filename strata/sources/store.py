@@ -42,6 +42,15 @@ def register_table(spark: SparkSession, table: str, path: str, fmt: str = "parqu
     spark.sql(f"REFRESH TABLE {table}")
 
 
+def save_managed_table(df: DataFrame, table: str, mode: str = "overwrite") -> DataFrame:
+    """Create or replace (or append to) a table whose files the catalog manages."""
+    spark = df.sparkSession
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+    df.write.mode(mode).format("parquet").saveAsTable(table)
+    return spark.table(table)
+
+
 class TableStore:
     """Snapshots and versioned tables under ``root``, registered in ``database``."""
 

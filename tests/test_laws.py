@@ -149,3 +149,19 @@ def test_distributed_rankings_match_windows(spark):
     got = add_rankings(df, ["year"], "amount", tie_break=tie, buckets=6)
     want = window_rankings(df, ["year"], "amount", tie_break=tie)
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_store_versions_and_managed_tables(spark, scratch):
+    from strata.sources.store import save_managed_table
+    store = TableStore(spark, scratch, "law_store")
+    assert store.read("t") is None
+    first = store.commit(spark.createDataFrame([(1, "a")], "k long, v string"), "t")
+    second = store.commit(first.union(spark.createDataFrame([(2, "b")], "k long, v string")), "t")
+    assert store.version("t") == 2 and second.count() == 2
+    assert spark.table("law_store.t").count() == 2
+    fresh = TableStore(spark, scratch, "law_store")
+    assert fresh.version("t") == 2
+    managed = save_managed_table(spark.createDataFrame([(1,)], "x int"), "law_store.managed")
+    assert managed.count() == 1
+    assert save_managed_table(spark.createDataFrame([(2,)], "x int"), "law_store.managed",
+                              mode="append").count() == 2
