@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import any_differs, timestamp_literal, typed_null
 from strata.operators.keys import assign_surrogate_keys, max_key
+from strata.operators.merge import update_matched
 from strata.session import checkpoint_root
 
 CREATE, UPDATE = "create_date", "update_date"
@@ -130,17 +131,9 @@ def changed_members(dim: DataFrame, source: DataFrame, keys: Sequence[str],
 def close_changed(dim: DataFrame, source: DataFrame, keys: Sequence[str], tracked: Sequence[str],
                   batch_ts: str | dt.datetime) -> DataFrame:
     """Set ``end_date`` on active versions whose source row changed; insert nothing."""
-    ts = batch_timestamp(batch_ts)
-    keys = list(keys)
-    hits = changed_members(dim, source, keys, tracked).select(*keys).withColumn("_close", F.lit(True))
-    cond = None
-    for k in keys:
-        part = F.col(f"t.{k}") == F.col(f"h.{k}")
-        cond = part if cond is None else cond & part
-    joined = dim.alias("t").join(hits.alias("h"), cond, "left")
-    closing = F.col("h._close").isNotNull() & F.col(f"t.{END}").isNull()
-    return joined.select(*[(F.when(closing, ts).otherwise(F.col(f"t.{c}")) if c == END
-                            else F.col(f"t.{c}")).alias(c) for c in dim.columns])
+    hits = changed_members(dim, source, keys, tracked).select(*keys)
+    return update_matched(dim, hits, keys, {END: batch_timestamp(batch_ts)},
+                          condition=F.col(f"t.{END}").isNull())
 
 
 def as_of(dim: DataFrame, instant: str | dt.datetime) -> DataFrame:
