@@ -38,8 +38,10 @@ def mid_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def spark():
     checkpoint = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[*]", app_name="strata-tests", shuffle_partitions=8,
-                            checkpoint_dir=checkpoint)
+                            checkpoint_dir=checkpoint,
+                            extra={"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
