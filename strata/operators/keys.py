@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.positions import ordered_positions
@@ -45,9 +45,7 @@ def assign_surrogate_keys(members: DataFrame, key_col: str, order_by: Sequence[s
     larger batches use :func:`ordered_positions`, which spreads the work.
     """
     order = [F.col(c).asc_nulls_first() for c in order_by]
-    if members.limit(single_task_limit + 1).count() <= single_task_limit:
-        numbered = members.withColumn("_position", F.row_number().over(Window.orderBy(*order)))
-    else:
-        numbered = ordered_positions(members, order, position_col="_position")
+    numbered = ordered_positions(members, order, position_col="_position",
+                                 single_task_rows=single_task_limit)
     return (numbered.withColumn(key_col, (F.col("_position") + F.lit(start_after)).cast("long"))
             .drop("_position"))

@@ -3,13 +3,12 @@
 The silver order job ranks orders within each year by amount. A window
 partitioned by year would sort each year's rows in one task, and there are
 only a handful of years, so at scale a few tasks would each hold a quarter of
-the table. Instead:
-
-* ``row_num`` is the exact position from :func:`ordered_positions`;
-* ``rank_flag`` is the position of the first row of the row's tie group,
-  a grouped ``min`` (partial on the map side, so hot tie groups are cheap);
-* ``flag`` is the position of the tie group among the group's distinct values,
-  computed the same way over the (much smaller) table of tie groups.
+the table. Instead rows are range-bucketed on (year, amount, tie-break) and
+ranked inside their bucket by one window; a small table of per-bucket
+statistics (rows, distinct amounts, first and last amount, size of the last
+tie group) then gives every bucket its offsets, including the tie groups that
+straddle a bucket boundary. The result equals the three window functions
+exactly and the work is spread over all buckets whatever the skew.
 
 Top-k questions should not use this: a ``rank() <= k`` filter over a window
 lets Spark keep only k rows per group before the shuffle.
@@ -22,46 +21,92 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.positions import ordered_positions
+from strata.operators.lookup import broadcast_if_small
+from strata.operators.positions import (BUCKET, SALT, SINGLE_TASK_ROWS, largest_group,
+                                        range_buckets)
 
 DENSE, RANK, ROW = "dense_rank", "rank", "row_number"
 DEFAULT_NAMES = {DENSE: "flag", RANK: "rank_flag", ROW: "row_num"}
 
 
+def _bucket_offsets(stats: DataFrame, partition: list[str]) -> DataFrame:
+    """Per (bucket, partition value): rows before it, distinct values before it, whether its
+    first tie group continues from the previous bucket, and where that group starts."""
+    wb = Window.partitionBy(*partition).orderBy(BUCKET)
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    s = (stats.withColumn("_off_n", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+         .withColumn("_cont", F.lag(BUCKET).over(wb).isNotNull()
+                     & F.col("_fa").eqNullSafe(F.lag("_la").over(wb)))
+         .withColumn("_off_d", F.coalesce(F.sum("_d").over(before), F.lit(0))
+                     - F.coalesce(F.sum(F.col("_cont").cast("long")).over(before), F.lit(0))))
+    # Rows of the continued group in earlier buckets: only the tails of a chain of buckets.
+    tails = s.select(*[F.col(p).alias(f"_t_{p}") for p in partition],
+                     F.col(BUCKET).alias("_t_b"), F.col("_la").alias("_t_la"),
+                     (F.col("_n") - F.col("_maxrank") + 1).alias("_t_cnt"))
+    cond = (F.col("_t_b") < F.col(BUCKET)) & F.col("_t_la").eqNullSafe(F.col("_fa"))
+    for p in partition:
+        cond = cond & F.col(f"_t_{p}").eqNullSafe(F.col(p))
+    carried = (s.join(tails, cond, "left")
+               .groupBy(BUCKET, *partition)
+               .agg(F.coalesce(F.sum("_t_cnt"), F.lit(0)).alias("_carried")))
+    on = F.col(f"s.{BUCKET}") == F.col(f"c.{BUCKET}")
+    for p in partition:
+        on = on & F.col(f"s.{p}").eqNullSafe(F.col(f"c.{p}"))
+    return s.alias("s").join(carried.alias("c"), on).select("s.*", "c._carried")
+
+
 def add_rankings(df: DataFrame, partition: Sequence[str], value: str, descending: bool = True,
                  tie_break: Sequence[Column] = (), kinds: Sequence[str] = (DENSE, RANK, ROW),
-                 names: dict[str, str] | None = None, buckets: int | None = None) -> DataFrame:
+                 names: dict[str, str] | None = None, buckets: int | None = None,
+                 single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add the requested rankings of ``value`` within ``partition`` (NULL values last).
 
     ``tie_break`` orders rows of equal value for the unique position only.
-    Returned ranking columns are 32-bit integers starting at 1.
+    Returned ranking columns are 32-bit integers starting at 1. When a count
+    shows no group exceeds ``single_task_rows``, the three window functions
+    run directly; otherwise the bucketed plan spreads each group.
     """
     names = {**DEFAULT_NAMES, **(names or {})}
     partition = list(partition)
-    val_order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    positioned = ordered_positions(df, [val_order, *tie_break], partition, position_col="_row",
-                                   buckets=buckets)
-    out = positioned
-    if RANK in kinds or DENSE in kinds:
-        groups = positioned.groupBy(*partition, value).agg(F.min("_row").alias("_first_row"))
-        if DENSE in kinds:
-            groups = ordered_positions(groups, [val_order], partition, position_col="_dense",
-                                       buckets=buckets)
-        cond = None
-        for c in [*partition, value]:
-            part = positioned[c].eqNullSafe(groups[c])
-            cond = part if cond is None else cond & part
-        out = positioned.join(groups, cond, "left")
-        for c in [*partition, value]:
-            out = out.drop(groups[c])
+    if largest_group(df, partition, single_task_rows) <= single_task_rows:
+        ranked = window_rankings(df, partition, value, descending, tie_break, kinds, names)
+        return ranked.select(*df.columns, *[F.col(names[k]).cast("int")
+                                            for k in (DENSE, RANK, ROW) if k in kinds])
+    val = F.col(value)
+    val_order = val.desc_nulls_last() if descending else val.asc_nulls_last()
+    ranged = range_buckets(df, [val_order, *tie_break], partition, buckets)
+
+    # One window per (bucket, partition value): row number, and rank and dense rank derived from
+    # where the value changes, so all three share one sort.
+    w = Window.partitionBy(BUCKET, *partition).orderBy(val_order, *tie_break, F.col(SALT))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = ~val.eqNullSafe(F.lag(value).over(w)) | F.lag(F.lit(1)).over(w).isNull()
+    local = (ranged.withColumn("_ln", F.row_number().over(w))
+             .withColumn("_start", starts)
+             .withColumn("_ld", F.sum(F.col("_start").cast("long")).over(upto))
+             .withColumn("_lr", F.max(F.when(F.col("_start"), F.col("_ln"))).over(upto)))
+    stats = local.groupBy(BUCKET, *partition).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_ld").alias("_d"), F.max("_lr").alias("_maxrank"),
+        F.min_by(value, "_ln").alias("_fa"), F.max_by(value, "_ln").alias("_la"))
+    offsets = broadcast_if_small(_bucket_offsets(stats, partition).select(
+        F.col(BUCKET).alias("_o_b"), *[F.col(p).alias(f"_o_{p}") for p in partition],
+        "_off_n", "_off_d", "_cont", "_carried", "_fa"))
+    cond = F.col(BUCKET) == F.col("_o_b")
+    for p in partition:
+        cond = cond & F.col(p).eqNullSafe(F.col(f"_o_{p}"))
+    joined = local.join(offsets, cond, "left")
+    continued = F.col("_cont") & val.eqNullSafe(F.col("_fa"))
     cols = [F.col(c) for c in df.columns]
     if DENSE in kinds:
-        cols.append(F.col("_dense").cast("int").alias(names[DENSE]))
+        dense = F.col("_off_d") + F.col("_ld") - F.col("_cont").cast("long")
+        cols.append(dense.cast("int").alias(names[DENSE]))
     if RANK in kinds:
-        cols.append(F.col("_first_row").cast("int").alias(names[RANK]))
+        rank = F.when(continued, F.col("_off_n") + 1 - F.col("_carried")) \
+            .otherwise(F.col("_off_n") + F.col("_lr"))
+        cols.append(rank.cast("int").alias(names[RANK]))
     if ROW in kinds:
-        cols.append(F.col("_row").cast("int").alias(names[ROW]))
-    return out.select(*cols)
+        cols.append((F.col("_off_n") + F.col("_ln")).cast("int").alias(names[ROW]))
+    return joined.select(*cols)
 
 
 def window_rankings(df: DataFrame, partition: Sequence[str], value: str, descending: bool = True,

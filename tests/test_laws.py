@@ -46,6 +46,9 @@ def test_surrogate_keys_ignore_partitioning(spark):
     many = assign_surrogate_keys(ids.repartition(13), "k", ["customer_id"], 10)
     spread = assign_surrogate_keys(ids.repartition(13), "k", ["customer_id"], 10,
                                    single_task_limit=0)
+    bucketed = ordered_positions(ids.repartition(7), [F.col("customer_id").asc()],
+                                 position_col="k", buckets=4, single_task_rows=0)
+    assert sorted(r.k for r in bucketed.collect()) == list(range(1, 5001))
     assert _rows(one) == _rows(many) == _rows(spread)
     keys = [r.k for r in one.collect()]
     assert sorted(keys) == list(range(11, 5011))
@@ -55,7 +58,7 @@ def test_positions_match_a_window(spark):
     df = spark.range(0, 3000).select((F.col("id") % 4).alias("g"), (F.col("id") % 37).alias("v"),
                                      F.col("id"))
     got = ordered_positions(df, [F.col("v").desc(), F.col("id").asc()], ["g"], value="v",
-                            running_col="run", buckets=5)
+                            running_col="run", buckets=5, single_task_rows=0)
     w = Window.partitionBy("g").orderBy(F.col("v").desc(), F.col("id").asc())
     want = df.select("g", "v", "id", F.row_number().over(w).alias("position"),
                      F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
@@ -146,7 +149,7 @@ def test_distributed_rankings_match_windows(spark):
         F.when(F.col("id") % 13 == 0, None).otherwise((F.col("id") * 7) % 29).cast("double")
         .alias("amount"), F.col("id"))
     tie = [F.col("id").asc()]
-    got = add_rankings(df, ["year"], "amount", tie_break=tie, buckets=6)
+    got = add_rankings(df, ["year"], "amount", tie_break=tie, buckets=6, single_task_rows=0)
     want = window_rankings(df, ["year"], "amount", tie_break=tie)
     assert _rows(got) == _rows(want.select(*got.columns))
 
@@ -165,3 +168,17 @@ def test_store_versions_and_managed_tables(spark, scratch):
     assert managed.count() == 1
     assert save_managed_table(spark.createDataFrame([(2,)], "x int"), "law_store.managed",
                               mode="append").count() == 2
+
+
+def test_rankings_with_tie_groups_spanning_buckets(spark):
+    from strata.operators.ranking import add_rankings, window_rankings
+    # Made-up rows: year 1 is one tie group, year 2 has a long run of NULL amounts.
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") < 1500, 1).otherwise(2).alias("year"),
+        F.when(F.col("id") < 1500, F.lit(5.0))
+        .when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.col("id") % 4).cast("double")
+        .alias("amount"), F.col("id"))
+    tie = [F.col("id").asc()]
+    got = add_rankings(df, ["year"], "amount", tie_break=tie, buckets=8, single_task_rows=0)
+    want = window_rankings(df, ["year"], "amount", tie_break=tie)
+    assert _rows(got) == _rows(want.select(*got.columns))
