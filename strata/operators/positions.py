@@ -77,7 +77,8 @@ def range_buckets(df: DataFrame, order: Sequence[Column], partition: Sequence[st
 def ordered_positions(df: DataFrame, order: Sequence[Column], partition: Sequence[str] = (),
                       position_col: str = "position", value: str | None = None,
                       running_col: str | None = None, buckets: int | None = None,
-                      single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                      single_task_rows: int = SINGLE_TASK_ROWS,
+                      largest: int | None = None) -> DataFrame:
     """Add the 1-based position of each row within ``partition`` in ``order``.
 
     ``order`` holds sort expressions (e.g. ``F.col("amount").desc_nulls_last()``)
@@ -87,10 +88,14 @@ def ordered_positions(df: DataFrame, order: Sequence[Column], partition: Sequenc
     (NULL values count as 0; the sum is 0 when all are NULL).
 
     When a count shows no group exceeds ``single_task_rows``, one window per
-    group does the work; otherwise the range-bucketed plan spreads it.
+    group does the work; otherwise the range-bucketed plan spreads it. A caller
+    that knows an upper bound on the largest group (from a cheaper table) can
+    pass it as ``largest`` to skip the count.
     """
     partition = list(partition)
-    if largest_group(df, partition, single_task_rows) <= single_task_rows:
+    if largest is None:
+        largest = largest_group(df, partition, single_task_rows)
+    if largest <= single_task_rows:
         w = (Window.partitionBy(*partition) if partition else Window.partitionBy()).orderBy(*order)
         out = df.withColumn(position_col, F.row_number().over(w).cast("long"))
         if value:

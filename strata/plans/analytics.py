@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import month_start, order_time, timestamp_literal
 from strata.operators.dedup import current_lines, latest_customers, latest_products
 from strata.operators.lookup import broadcast_if_small, lookup_join
-from strata.operators.positions import ordered_positions
+from strata.operators.positions import largest_group, ordered_positions
 from strata.operators.ranking import top_k_with_ties
 from strata.session import checkpoint_root, configure
 from strata.sources.landing import Sources
@@ -185,24 +185,29 @@ def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohort_retention(dated_lines(_src(spark, source_dir).order_lines))
 
 
-def running_spend(lines: DataFrame) -> DataFrame:
+def running_spend(lines: DataFrame, largest: int | None = None) -> DataFrame:
     """Each customer's cumulative spend after every line, in (order time, order, product) order.
 
-    The running sum is computed over range buckets of (customer, order time),
-    so the guest account's lines are spread over many tasks.
+    Above the single-task bound the running sum is computed over range buckets
+    of (customer, order time), so the guest account's lines are spread over
+    many tasks. ``largest`` is an upper bound on one customer's lines, if known.
     """
     dated = lines.filter(F.col("customer_id").isNotNull() & F.col("order_time").isNotNull())
     order = [F.col("order_time").asc(), F.col("order_id").asc_nulls_last(),
              F.col("product_id").asc_nulls_last()]
     out = ordered_positions(dated, order, ["customer_id"], position_col="_pos",
-                            value="total_amount", running_col="running_revenue")
+                            value="total_amount", running_col="running_revenue", largest=largest)
     return out.select("order_id", "customer_id", "product_id", "order_time", "total_amount",
                       F.col("running_revenue").cast("double"))
 
 
 def running_spend_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's cumulative spend after every order line, in order time."""
-    return running_spend(dated_lines(_src(spark, source_dir).order_lines))
+    raw = _src(spark, source_dir).order_lines
+    # A customer's current lines never outnumber its delivered lines: a one-column bound.
+    bound = largest_group(raw.select("customer_id").filter(F.col("customer_id").isNotNull()),
+                          ["customer_id"])
+    return running_spend(dated_lines(raw), largest=bound)
 
 
 # Recency is measured up to this instant.
