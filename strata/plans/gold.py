@@ -30,12 +30,14 @@ from strata.operators import scd
 from strata.operators.dedup import (CUSTOMER_KEY, PRODUCT_KEY, current_lines, latest_customers,
                                     latest_products)
 from strata.plans.silver import clean_customers, clean_orders, clean_products
-from strata.session import configure, fresh_work_dir
+from strata.session import checkpoint_root, configure, fresh_work_dir
 from strata.sources.landing import CUSTOMERS, ORDER_LINES, PRODUCTS, Sources
-from strata.sources.store import TableStore
+from strata.sources.store import TableStore, partition_folder
 
 GOLD_DATABASE = "gold"
 DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS = "dim_customer", "dim_product", "fact_orders"
+# The fact is stored in one folder per order year.
+FACT_PARTITION = "year"
 CUSTOMER_SURROGATE = "DimCustomerKey"
 # Columns whose change opens a new product version.
 PRODUCT_TRACKED = ["product_name", "category", "brand", "price", "discount_price"]
@@ -117,12 +119,30 @@ class GoldLoader:
         return self.store.commit(dim, DIM_PRODUCT, register=self.publish)
 
     def load_fact(self, bronze_lines_batch: DataFrame) -> DataFrame:
+        """Merge a batch of landed order rows into the fact, rewriting only the touched years.
+
+        The fact is stored in one folder per order year. The batch's current
+        lines are materialized once (they feed the touched-year search and the
+        merge), then only the touched years are read, merged and written; the
+        other years keep their folders.
+        """
         dim_c, dim_p = self.store.read(DIM_CUSTOMER), self.store.read(DIM_PRODUCT)
         if dim_c is None or dim_p is None:
             raise RuntimeError("load the dimensions before the fact")
-        batch = clean_orders(current_lines(bronze_lines_batch))
-        merged = fact_ops.fact_merge(self.store.read(FACT_ORDERS), batch, dim_c, dim_p)
-        return self.store.commit(merged, FACT_ORDERS, register=self.publish)
+        checkpoint_root(self.spark)
+        batch = clean_orders(current_lines(bronze_lines_batch)).checkpoint(eager=True)
+        stored = self.store.read(FACT_ORDERS)
+        if stored is None:
+            merged = fact_ops.fact_merge(None, batch, dim_c, dim_p)
+            return self.store.commit_partitions(merged, FACT_ORDERS, FACT_PARTITION,
+                                                register=self.publish)
+        touched = fact_ops.touched_partitions(stored, batch, dim_c, dim_p, FACT_PARTITION)
+        if not touched:
+            return stored
+        previous = self.store.read(FACT_ORDERS, [partition_folder(v) for v in touched])
+        merged = fact_ops.fact_merge(previous, batch, dim_c, dim_p)
+        return self.store.commit_partitions(merged, FACT_ORDERS, FACT_PARTITION, replace=touched,
+                                            register=self.publish)
 
     def load(self, customers: DataFrame | None, products: DataFrame | None,
              lines_batch: DataFrame | None, batch_ts) -> LoadResult:

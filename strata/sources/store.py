@@ -25,6 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 COMMIT_LOG = "_commits"
+# Folder key of a partition inside a version folder.
+PART_KEY = "part_key"
+# Folder name Spark gives a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_folder(value) -> str:
+    """The folder key a partition value is written under."""
+    return NULL_PARTITION if value is None else str(value)
 
 
 def register_table(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> None:
@@ -35,6 +44,8 @@ def register_table(spark: SparkSession, table: str, path: str, fmt: str = "parqu
     """
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "VIEW":
+        spark.sql(f"DROP VIEW {table}")
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     else:
@@ -59,6 +70,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.database = database
         self._versions: dict[str, int | None] = {}
+        self._manifests: dict[str, dict[str | None, str]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -104,15 +116,37 @@ class TableStore:
     def _version_path(self, name: str, version: int) -> str:
         return f"{self.path(name)}/v{version:06d}"
 
-    def read(self, name: str) -> DataFrame | None:
-        """The current version of ``name``, or None when it does not exist yet."""
+    def manifest(self, name: str) -> dict[str | None, str]:
+        """Folders of the current version: partition key (None when unpartitioned) -> location."""
         v = self.version(name)
         if v is None:
+            return {}
+        if name not in self._manifests:
+            rows = (self.spark.read.parquet(self._log_path(name))
+                    .filter(F.col("version") == v).select("part", "location").collect())
+            self._manifests[name] = {r.part: r.location for r in rows}
+        return self._manifests[name]
+
+    def read(self, name: str, parts: list[str] | None = None) -> DataFrame | None:
+        """The current version of ``name`` (only the listed partitions, if given), or None."""
+        manifest = self.manifest(name)
+        if not manifest:
             return None
-        return self.spark.read.parquet(self._version_path(name, v))
-
-    def commit(self, df: DataFrame, name: str, register: bool = True,
-               partition_by: list[str] | None = None) -> DataFrame:
+        locations = [loc for part, loc in manifest.items() if parts is None or part in parts]
+        if not locations:
+            return None
+        return self.spark.read.parquet(*sorted(locations))
+
+    def _record(self, name: str, version: int, manifest: dict[str | None, str]) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        entries = self.spark.createDataFrame(
+            [(version, part, loc, now) for part, loc in sorted(manifest.items(), key=str)],
+            "version int, part string, location string, committed_at timestamp_ntz")
+        entries.coalesce(1).write.mode("append").parquet(self._log_path(name))
+        self._versions[name] = version
+        self._manifests[name] = dict(manifest)
+
+    def commit(self, df: DataFrame, name: str, register: bool = True) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and make it current.
 
         ``df`` may read the current version: it is written to a new folder.
@@ -121,21 +155,61 @@ class TableStore:
         current = self.version(name)
         nxt = 1 if current is None else current + 1
         target = self._version_path(name, nxt)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        entry = self.spark.createDataFrame(
-            [(nxt, target, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "version int, location string, committed_at timestamp_ntz")
-        entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
-        self._versions[name] = nxt
+        df.write.mode("errorifexists").parquet(target)
+        self._record(name, nxt, {None: target})
         if register:
             self.publish(name)
         return self.spark.read.parquet(target)
 
+    def commit_partitions(self, df: DataFrame, name: str, part_col: str,
+                          replace: list | None = None, register: bool = True) -> DataFrame:
+        """Write a partitioned version, rewriting only the partitions in ``replace``.
+
+        ``df`` holds the complete new content of the replaced partitions (all
+        partitions when ``replace`` is None). Other partitions keep the folders
+        of earlier versions, so a load touching two years rewrites two years.
+        ``part_col`` should be integer-like (a year); its value names the folder.
+        """
+        current = self.version(name)
+        nxt = 1 if current is None else current + 1
+        target = self._version_path(name, nxt)
+        (df.withColumn(PART_KEY, F.col(part_col).cast("string"))
+         .write.mode("errorifexists").partitionBy(PART_KEY).parquet(target))
+        written = {}
+        try:
+            files = self.spark.read.parquet(target).inputFiles()
+        except AnalysisException:
+            files = []
+        for f in files:
+            folder = f.rsplit("/", 1)[0]
+            written[folder.rsplit(f"{PART_KEY}=", 1)[1]] = folder
+        manifest = {} if replace is None or current is None else dict(self.manifest(name))
+        for value in replace or []:
+            manifest.pop(partition_folder(value), None)
+        manifest.update(written)
+        self._record(name, nxt, manifest)
+        if register:
+            self.publish(name)
+        return self.read(name)
+
     def publish(self, name: str) -> None:
-        """Point the catalog table ``name`` at its current version."""
-        v = self.version(name)
-        if v is not None:
-            register_table(self.spark, self.table_name(name), self._version_path(name, v))
+        """Point the catalog name at the current version.
+
+        An unpartitioned version is a table located at its folder; a
+        partitioned version, whose partitions may sit in several version
+        folders, is a view over the union of its partition folders.
+        """
+        manifest = self.manifest(name)
+        if not manifest:
+            return
+        table = self.table_name(name)
+        if list(manifest) == [None]:
+            register_table(self.spark, table, manifest[None])
+            return
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        if self.spark.catalog.tableExists(table) and \
+                self.spark.catalog.getTable(table).tableType != "VIEW":
+            self.spark.sql(f"DROP TABLE {table}")
+        union = " UNION ALL ".join(f"SELECT * FROM parquet.`{loc}`"
+                                   for loc in sorted(manifest.values()))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS {union}")
