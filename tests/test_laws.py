@@ -182,3 +182,20 @@ def test_rankings_with_tie_groups_spanning_buckets(spark):
     got = add_rankings(df, ["year"], "amount", tie_break=tie, buckets=8, single_task_rows=0)
     want = window_rankings(df, ["year"], "amount", tie_break=tie)
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_partition_commit_rewrites_only_replaced_partitions(spark, scratch):
+    store = TableStore(spark, scratch, "law_parts")
+    rows = [(1, 2021, 1.0), (2, 2022, 2.0), (3, 2023, 3.0), (4, None, 4.0)]
+    df = spark.createDataFrame(rows, "id long, year int, amount double")
+    store.commit_partitions(df, "f", "year", register=False)
+    first = dict(store.manifest("f"))
+    assert set(first) == {"2021", "2022", "2023", "__HIVE_DEFAULT_PARTITION__"}
+    # Replace 2023 (one row changes, one moves in from a new key) and the NULL year.
+    new = spark.createDataFrame([(3, 2023, 30.0), (5, 2023, 5.0)], "id long, year int, amount double")
+    out = store.commit_partitions(new, "f", "year", replace=[2023, None], register=False)
+    second = store.manifest("f")
+    assert second["2021"] == first["2021"] and second["2022"] == first["2022"]
+    assert second["2023"] != first["2023"] and "__HIVE_DEFAULT_PARTITION__" not in second
+    assert _rows(out.select("id", "year", "amount")) == [(1, 2021, 1.0), (2, 2022, 2.0),
+                                                         (3, 2023, 30.0), (5, 2023, 5.0)]
