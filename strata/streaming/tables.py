@@ -32,6 +32,21 @@ from strata.session import configure
 from strata.sources.store import TableStore, register_table
 
 EVENT_TIME = "_event_time"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+HEAP_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) instead of executor heap.
+
+    State here grows with the number of customers or distinct rows in the
+    watermark, which at scale does not fit in memory. A provider the caller
+    chose explicitly is left alone; a checkpoint keeps the provider it was
+    started with.
+    """
+    if spark.conf.get(STATE_PROVIDER, HEAP_PROVIDER) == HEAP_PROVIDER:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType,
@@ -98,6 +113,7 @@ def stream_distinct_rows(spark: SparkSession, source_dir: str, schema: StructTyp
     landing time; the watermark on it bounds the de-duplication state.
     """
     configure(spark)
+    use_disk_backed_state(spark)
     stream = file_stream(spark, source_dir, schema)
     cols = stream.columns
     deduped = (stream.withColumn(EVENT_TIME, F.col("delivered_at").cast("timestamp"))
@@ -117,6 +133,7 @@ def stream_landing_counts(spark: SparkSession, source_dir: str, schema: StructTy
     watermark lets finished windows leave the state.
     """
     configure(spark)
+    use_disk_backed_state(spark)
     stream = file_stream(spark, source_dir, schema)
     counts = (stream.withColumn(EVENT_TIME, F.col("delivered_at").cast("timestamp"))
               .withWatermark(EVENT_TIME, lateness)
@@ -147,6 +164,7 @@ def stream_latest_customer_state(spark: SparkSession, source_dir: str, schema: S
                                  name: str = "customer_state") -> DataFrame:
     """Each customer's latest delivered state; an older row landing late changes nothing."""
     configure(spark)
+    use_disk_backed_state(spark)
     stream = file_stream(spark, source_dir, schema).filter(F.col("customer_id").isNotNull())
     latest = (stream.groupBy("customer_id")
               .agg(F.max(F.struct(*[F.col(c) for c in CUSTOMER_STATE_ORDER])).alias("s"))
