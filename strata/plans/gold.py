@@ -27,11 +27,14 @@ from strata.functions.columns import timestamp_literal
 from strata.functions.udfs import register_discount_function
 from strata.operators import fact as fact_ops
 from strata.operators import scd
-from strata.operators.dedup import (CUSTOMER_KEY, PRODUCT_KEY, current_lines, latest_customers,
-                                    latest_products)
+from strata.operators.dedup import (CUSTOMER_KEY, LINE_KEY, PRODUCT_KEY, current_lines,
+                                    latest_customers, latest_products)
+from strata.operators.keys import assign_surrogate_keys, max_key, max_key_frame
+from strata.operators.merge import upsert
+from strata.plans import sql_fragments as q
 from strata.plans.silver import clean_customers, clean_orders, clean_products
 from strata.session import checkpoint_root, configure, fresh_work_dir
-from strata.sources.landing import CUSTOMERS, ORDER_LINES, PRODUCTS, Sources
+from strata.sources.landing import CUSTOMERS, PRODUCTS, Sources
 from strata.sources.store import TableStore, partition_folder
 
 GOLD_DATABASE = "gold"
@@ -263,7 +266,6 @@ def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def max_customer_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """The highest key the customer dimension issued in its first load; 0 when empty."""
-    from strata.operators.keys import max_key_frame
     return max_key_frame(scd1_initial_load(spark, source_dir), CUSTOMER_SURROGATE)
 
 
@@ -279,7 +281,6 @@ def new_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     landed = sources.customers.filter(F.col("delivered_at") < _ntz(second))
     new = (customer_source(landed.filter(F.col("customer_id").isNotNull()))
            .join(dim.select("customer_id"), "customer_id", "left_anti"))
-    from strata.operators.keys import assign_surrogate_keys, max_key
     keyed = assign_surrogate_keys(new.select("customer_id"), CUSTOMER_SURROGATE, ["customer_id"],
                                   start_after=max_key(dim, CUSTOMER_SURROGATE))
     return keyed.select("customer_id", CUSTOMER_SURROGATE)
@@ -331,7 +332,6 @@ def product_dimension_as_of(spark: SparkSession, source_dir: str,
 
 def upsert_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest customers of the first half-year upserted with those of the second half."""
-    from strata.operators.merge import upsert
     configure(spark)
     customers = Sources(spark, source_dir).customers
     mid = dt.datetime(2024, 7, 1)
@@ -342,8 +342,6 @@ def upsert_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current lines of the first half-year upserted, NULL-safely, with those of the second half."""
-    from strata.operators.dedup import LINE_KEY, current_lines
-    from strata.operators.merge import upsert
     configure(spark)
     lines = Sources(spark, source_dir).order_lines
     mid = dt.datetime(2024, 7, 1)
@@ -358,7 +356,6 @@ def upsert_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 # fact is the current lines landed before the last cut-off with keys of members landed by then.
 
 def dim_customer_sql(n: int | None, table: str = "customers") -> str:
-    from strata.plans import sql_fragments as q
     return f"""
 WITH {q.monthly_loads(table, n)},
 cut AS (SELECT max(c) AS c FROM loads),
@@ -377,7 +374,6 @@ FROM latest_customers l JOIN keys k USING (customer_id), cut"""
 
 
 def product_versions_sql(n: int | None, table: str = "products") -> str:
-    from strata.plans import sql_fragments as q
     return f"""
 WITH {q.monthly_loads(table, n)},
 per_load AS (
@@ -407,7 +403,6 @@ FROM versions"""
 
 
 def fact_sql(n: int | None) -> str:
-    from strata.plans import sql_fragments as q
     return f"""
 WITH {q.monthly_loads("order_lines", n)},
 cut AS (SELECT max(c) AS c FROM loads),
@@ -448,13 +443,13 @@ SELECT customer_id, DimCustomerKey FROM second_load
 WHERE customer_id NOT IN (SELECT customer_id FROM first_load)"""
 
 LATEST_CUSTOMER_PER_KEY_SQL = f"""
-WITH {__import__("strata.plans.sql_fragments", fromlist=["x"]).latest_customers()}
+WITH {q.latest_customers()}
 SELECT * FROM latest_customers"""
 
 UPSERT_CUSTOMERS_SQL = LATEST_CUSTOMER_PER_KEY_SQL
 
 UPSERT_ORDER_LINES_SQL = f"""
-WITH {__import__("strata.plans.sql_fragments", fromlist=["x"]).current_lines()}
+WITH {q.current_lines()}
 SELECT * FROM current_lines"""
 
 CHANGED_PRODUCTS_SQL = f"""

@@ -10,6 +10,7 @@ from strata.operators.dedup import current_lines, row_multiplicity
 from strata.operators.lookup import lookup_join
 from strata.operators.quality import (conform, failure_counts, load_rules, split_by_rules,
                                       tag_failed_rules)
+from strata.plans import sql_fragments as q
 from strata.session import configure, fresh_work_dir
 from strata.sources.landing import (CUSTOMERS, ORDER_LINES, ORDER_SCHEMA, PRODUCTS, Sources)
 from strata.sources.store import TableStore
@@ -122,11 +123,6 @@ def duplicate_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame
 
 # -- DuckDB statements of the expected results -----------------------------------------------------------
 
-def _q():
-    from strata.plans import sql_fragments as q
-    return q
-
-
 PRODUCT_QUALITY_TAGS_SQL = """
 SELECT *, list_filter([CASE WHEN product_id IS NULL THEN 'product_id_not_null' END,
                        CASE WHEN product_name IS NULL THEN 'product_name_not_null' END],
@@ -143,7 +139,7 @@ SELECT 'products', 'product_name_not_null', count(*) FILTER (WHERE product_name
 FROM products
 UNION ALL
 SELECT 'order_lines', 'order_date_parses',
-       count(*) FILTER (WHERE ({_q().order_time()}) IS NULL) FROM order_lines"""
+       count(*) FILTER (WHERE ({q.order_time()}) IS NULL) FROM order_lines"""
 
 ENFORCE_ORDER_SCHEMA_SQL = """
 SELECT order_id, customer_id, product_id, order_date, total_amount FROM order_lines"""
@@ -151,7 +147,7 @@ SELECT order_id, customer_id, product_id, order_date, total_amount FROM order_li
 DELIVERY_LAG_BY_MONTH_SQL = f"""
 WITH l AS (
   SELECT CAST(date_trunc('month', delivered_at) AS DATE) AS landing_month,
-         epoch(delivered_at - ({_q().order_time()})) / 86400.0 AS lag_days
+         epoch(delivered_at - ({q.order_time()})) / 86400.0 AS lag_days
   FROM order_lines)
 SELECT landing_month, count(*) AS lines, count(lag_days) AS dated_lines,
        avg(lag_days) AS avg_lag_days, max(lag_days) AS max_lag_days,
@@ -159,7 +155,7 @@ SELECT landing_month, count(*) AS lines, count(lag_days) AS dated_lines,
 FROM l GROUP BY landing_month"""
 
 ORPHAN_ORDER_LINES_SQL = f"""
-WITH {_q().current_lines()}
+WITH {q.current_lines()}
 SELECT order_id, customer_id, product_id, delivered_at,
        customer_id IS NULL OR customer_id NOT IN
          (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL) AS missing_customer,
@@ -171,7 +167,7 @@ WHERE customer_id IS NULL OR product_id IS NULL
    OR product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)"""
 
 LATE_ARRIVING_CUSTOMERS_SQL = f"""
-WITH {_q().current_lines()},
+WITH {q.current_lines()},
 f AS (SELECT customer_id, min(delivered_at) AS first FROM customers
       WHERE customer_id IS NOT NULL GROUP BY customer_id)
 SELECT l.order_id, l.customer_id, l.product_id, l.delivered_at AS line_landed,
