@@ -97,6 +97,7 @@ class GoldLoader:
         for dataset, (df, key) in self._pending_quarantine.items():
             quarantine_null_keys(self.store, df, key, dataset)
         self._pending_quarantine.clear()
+        self.store.flush()
         for name in (DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS):
             self.store.publish(name)
 
@@ -205,7 +206,7 @@ def _ntz(value: dt.datetime):
 
 
 def _gold_store(spark: SparkSession) -> TableStore:
-    return TableStore(spark, fresh_work_dir(spark, "gold"), GOLD_DATABASE)
+    return TableStore(spark, fresh_work_dir(spark, "gold"), GOLD_DATABASE, defer_log=True)
 
 
 def _loads(spark: SparkSession, source_dir: str, n: int | None, customers=True, products=True,

@@ -65,10 +65,15 @@ def save_managed_table(df: DataFrame, table: str, mode: str = "overwrite") -> Da
 class TableStore:
     """Snapshots and versioned tables under ``root``, registered in ``database``."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "strata"):
+    def __init__(self, spark: SparkSession, root: str, database: str = "strata",
+                 defer_log: bool = False):
+        """``defer_log`` keeps commit-log entries in memory until :meth:`flush`; a job that
+        replays many loads into a fresh root uses it, since it restarts from scratch anyway."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.defer_log = defer_log
+        self._pending: dict[str, list[tuple]] = {}
         self._versions: dict[str, int | None] = {}
         self._manifests: dict[str, dict[str | None, str]] = {}
 
@@ -139,12 +144,25 @@ class TableStore:
 
     def _record(self, name: str, version: int, manifest: dict[str | None, str]) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entries = self.spark.createDataFrame(
-            [(version, part, loc, now) for part, loc in sorted(manifest.items(), key=str)],
-            "version int, part string, location string, committed_at timestamp_ntz")
-        entries.coalesce(1).write.mode("append").parquet(self._log_path(name))
+        rows = [(version, part, loc, now) for part, loc in sorted(manifest.items(), key=str)]
         self._versions[name] = version
         self._manifests[name] = dict(manifest)
+        if self.defer_log:
+            self._pending.setdefault(name, []).extend(rows)
+        else:
+            self._write_log(name, rows)
+
+    def _write_log(self, name: str, rows: list[tuple]) -> None:
+        entries = self.spark.createDataFrame(
+            rows, "version int, part string, location string, committed_at timestamp_ntz")
+        entries.coalesce(1).write.mode("append").parquet(self._log_path(name))
+
+    def flush(self) -> None:
+        """Write deferred commit-log entries."""
+        for name, rows in self._pending.items():
+            if rows:
+                self._write_log(name, rows)
+        self._pending.clear()
 
     def commit(self, df: DataFrame, name: str, register: bool = True) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and make it current.
@@ -193,12 +211,13 @@ class TableStore:
         return self.read(name)
 
     def publish(self, name: str) -> None:
-        """Point the catalog name at the current version.
+        """Write any deferred log entries and point the catalog name at the current version.
 
         An unpartitioned version is a table located at its folder; a
         partitioned version, whose partitions may sit in several version
         folders, is a view over the union of its partition folders.
         """
+        self.flush()
         manifest = self.manifest(name)
         if not manifest:
             return
