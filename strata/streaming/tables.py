@@ -28,8 +28,8 @@ from strata.functions.columns import order_time
 from strata.operators.dedup import (LINE_KEY, LINE_ORDER, current_lines, latest_by_key)
 from strata.operators.history import CHANGE_KEY, CHANGE_SEQUENCE, CHANGE_ORDER, product_history
 from strata.plans.silver import clean_orders, clean_products
-from strata.session import configure
-from strata.sources.store import TableStore, register_table
+from strata.session import checkpoint_root, configure
+from strata.sources.store import TableStore, partition_folder, register_table
 
 EVENT_TIME = "_event_time"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -191,16 +191,56 @@ def merge_current_lines(current: DataFrame | None, batch: DataFrame) -> DataFram
     return latest_by_key(current.unionByName(incoming), LINE_KEY, LINE_ORDER)
 
 
+# The keyed current-lines table is stored one folder per landing month.
+LANDING_MONTH = "landing_month"
+
+
+def upsert_current_lines(store: TableStore, name: str,
+                         batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Merge a micro-batch into the current-lines table, rewriting only the months it touches.
+
+    A batch touches its own landing months and the months of the stored
+    copies its lines replace (found from the key columns); other months keep
+    their folders. Returns the table and the replaced stored copies.
+    """
+    checkpoint_root(batch.sparkSession)
+    incoming = (current_lines(batch)
+                .withColumn(LANDING_MONTH, F.trunc(F.to_date("delivered_at"), "month"))
+                .checkpoint(eager=True))
+    stored = store.read(name)
+    if stored is None:
+        return store.commit_partitions(incoming, name, LANDING_MONTH), None
+    keys = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in LINE_KEY])
+    cond = None
+    for k in LINE_KEY:
+        part = stored[k].eqNullSafe(keys[f"_k_{k}"])
+        cond = part if cond is None else cond & part
+    replaced = stored.join(keys, cond, "left_semi")
+    touched = [r[0] for r in incoming.select(LANDING_MONTH)
+               .unionByName(replaced.select(LANDING_MONTH)).distinct().collect()]
+    previous = store.read(name, [partition_folder(v) for v in touched])
+    merged = incoming if previous is None else latest_by_key(
+        previous.unionByName(incoming), LINE_KEY, LINE_ORDER)
+    return store.commit_partitions(merged, name, LANDING_MONTH, replace=touched), replaced
+
+
 def stream_order_upsert(spark: SparkSession, source_dir: str, schema: StructType,
                         store: TableStore, checkpoint_dir: str,
                         name: str = "order_lines_current",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge each micro-batch of landed order lines into a keyed table of current lines."""
+    """Merge each micro-batch of landed order lines into a keyed table of current lines.
+
+    A stored line is replaced only by a greater one, so a batch delivered
+    twice changes nothing.
+    """
     configure(spark)
     stream = file_stream(spark, source_dir, schema, max_files_per_trigger)
-    _drain(stream.writeStream.option("checkpointLocation", checkpoint_dir)
-           .foreachBatch(_merge_sink(store, name, merge_current_lines)))
-    return store.read(name)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        upsert_current_lines(store, name, batch)
+
+    _drain(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(run))
+    return store.read(name).drop(LANDING_MONTH)
 
 
 def daily_revenue(current: DataFrame) -> DataFrame:
@@ -225,17 +265,11 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str, schema: StructTyp
         return df.select(F.to_date(order_time("order_date")).alias("order_day"))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        previous = store.read(lines_name)
+        current, replaced = upsert_current_lines(store, lines_name, batch)
         touched = day_of(batch)
-        if previous is not None:
-            keys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in LINE_KEY])
-            cond = None
-            for k in LINE_KEY:
-                part = previous[k].eqNullSafe(keys[f"_k_{k}"])
-                cond = part if cond is None else cond & part
-            touched = touched.unionByName(day_of(previous.join(keys, cond, "left_semi")))
+        if replaced is not None:
+            touched = touched.unionByName(day_of(replaced))
         touched = touched.distinct()
-        current = store.commit(merge_current_lines(previous, batch), lines_name)
         fresh = daily_revenue(current.join(
             touched, F.to_date(order_time("order_date")).eqNullSafe(touched["order_day"]),
             "left_semi"))
