@@ -121,6 +121,7 @@ SELECT *,
     AS INTEGER) AS row_num
 FROM s"""
 
+# DuckDB's upper agrees with full Unicode case mapping except for a few letters such as 'ß'.
 BRAND_UPPER_SQL = "SELECT product_id, brand, upper(brand) AS brand_upper FROM products"
 
 DISCOUNT_PRICE_SQL = "SELECT product_id, price, price * 0.90::DOUBLE AS discount_price FROM products"

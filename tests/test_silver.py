@@ -16,6 +16,7 @@ CASES = [
     (explore.customers_of_domain, explore.CUSTOMERS_OF_DOMAIN_SQL),
     (explore.order_rankings_per_year, explore.ORDER_RANKINGS_PER_YEAR_SQL),
     (explore.discount_price_sql, explore.DISCOUNT_PRICE_SQL),
+    (explore.brand_upper, explore.BRAND_UPPER_SQL),
 ]
 
 
