@@ -199,3 +199,22 @@ def test_partition_commit_rewrites_only_replaced_partitions(spark, scratch):
     assert second["2023"] != first["2023"] and "__HIVE_DEFAULT_PARTITION__" not in second
     assert _rows(out.select("id", "year", "amount")) == [(1, 2021, 1.0), (2, 2022, 2.0),
                                                          (3, 2023, 30.0), (5, 2023, 5.0)]
+
+
+def test_quarantine_splits_rows_without_loss(spark, data_root, scratch):
+    from strata.plans.reports import quarantine
+    odd = Sources(spark, f"{data_root}/odd")
+    store = TableStore(spark, scratch, "law_quarantine")
+    counts, passing = quarantine(spark, odd, store)
+    failed = {(r.dataset, r.rule): r.failed_rows for r in counts.collect()}
+    for dataset in ("customers", "products", "order_lines"):
+        bad = store.read_snapshot(f"quarantine/{dataset}")
+        assert bad.filter(F.size("failed_rules") == 0).count() == 0
+        assert bad.count() + passing[dataset].count() == odd.read(dataset).count()
+        per_rule = {r.rule: r["count"] for r in
+                    bad.select(F.explode("failed_rules").alias("rule")).groupBy("rule").count()
+                    .collect()}
+        for (ds, rule), n in failed.items():
+            if ds == dataset:
+                assert per_rule.get(rule, 0) == n
+    assert failed[("customers", "customer_id_not_null")] > 0
