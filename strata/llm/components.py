@@ -34,10 +34,10 @@ def union_find(links: DataFrame) -> DataFrame:
     """(node, root) for every node that is linked to a smaller one, from links (a, b).
 
     ``root`` is the smallest node of the component. Nodes that are their own root have no row.
-    The links are checkpointed once a round.
+    The links are checkpointed at the start and once a round, so whatever makes them runs once.
     """
     checkpoint_root(links.sparkSession)
-    state = None
+    links, state = links.checkpoint(), None
     while True:
         links = _pass_on(_pass_on(links, larger=True), larger=False).checkpoint()
         seen = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
