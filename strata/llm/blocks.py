@@ -35,21 +35,21 @@ def deal_blocks(docs: DataFrame, block_bytes: int, apart: str | None = None) ->
 
 
 class Questions:
-    """The distinct ``keys`` of a block in the order in which they are asked: by bucket, then key."""
+    """The distinct ``keys`` of a block in order, so that those of a bucket stand together.
+
+    ``at`` says where each key given stands among them.
+    """
 
     def __init__(self, keys: np.ndarray, buckets: int):
-        keys = np.unique(keys)
-        bucket = ((keys >> np.uint64(8)) % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        self._places = np.empty(len(keys), np.int64)
-        self._places[order] = np.arange(len(keys))
-        self._sorted = keys
-        self.keys = keys[order]
-        self._bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-
-    def places(self, keys: np.ndarray) -> np.ndarray:
-        """Where each of ``keys`` stands in ``self.keys``."""
-        return self._places[np.searchsorted(self._sorted, keys)]
+        order = np.argsort(keys)
+        keys = keys[order]
+        fresh = np.ones(len(keys), bool)
+        fresh[1:] = keys[1:] != keys[:-1]
+        self.at = np.empty(len(keys), np.int64)
+        self.at[order] = np.cumsum(fresh) - 1
+        self.keys = keys[fresh]
+        edges = np.arange(1, buckets, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // buckets)
+        self._bounds = np.concatenate([[0], np.searchsorted(self.keys, edges), [len(self.keys)]])
 
     def rows(self, block: int, facts: np.ndarray) -> pa.Table:
         """The questions as ``ASKED`` rows, with a fact on each key."""

@@ -39,9 +39,8 @@ class _Block:
         self.offsets = words.offsets + np.arange(len(words.offsets))
         tokens = np.insert(words.hashes, words.offsets[1:], _END)
         before = np.concatenate([[_END], tokens[:-1]])
-        self.single, self.context = tokens | _ONE, before | _ONE
-        self.pair = mix(before * np.uint64(31) + tokens) & ~_ONE
-        self.questions = Questions(np.concatenate([self.single, self.pair]), buckets)
+        pairs = mix(before * np.uint64(31) + tokens) & ~_ONE
+        self.questions = Questions(np.concatenate([tokens | _ONE, pairs]), buckets)
 
     def counts(self, table: pa.Table) -> np.ndarray:
         """How often each key occurs in the block's training documents."""
@@ -49,8 +48,7 @@ class _Block:
         for name, column in (("all", "_trains"), ("aside", "_aside")):
             chosen = np.repeat(table[column].to_numpy(), np.diff(self.offsets))
             if chosen.any():
-                keys = np.concatenate([self.single[chosen], self.pair[chosen]])
-                out[name] = np.bincount(self.questions.places(keys), minlength=len(out))
+                out[name] = np.bincount(self.questions.at[np.tile(chosen, 2)], minlength=len(out))
         return out
 
     def frequencies(self, answered: pa.Table, aside: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,7 +56,9 @@ class _Block:
         without the documents set aside."""
         known = self.questions.read(answered, COUNTS)
         count = known["all"].astype(np.int64) - (known["aside"] if aside else 0)
-        return tuple(count[self.questions.places(keys)] for keys in (self.single, self.context, self.pair))
+        single, pair = count[self.questions.at].reshape(2, -1)
+        # A token's context is the one before it; a block starts after an end, like every document.
+        return single, np.concatenate([single[-1:], single[:-1]]), pair
 
 
 def _totals(keys: np.ndarray, facts: np.ndarray) -> tuple[np.ndarray, list[int]]:
@@ -130,10 +130,12 @@ def score_texts(docs: DataFrame, trains: Column, aside: Column, block_bytes: int
         block = _Block(table, blocks)
         single, context, pair = block.frequencies(answered, aside=True)
         _, tokens, apart = table["corpus"][0].as_py()
-        rows, counts = np.unique(np.stack([_ranges(context), _step(pair / np.maximum(context, 1)),
-                                           _step(single / max(tokens - apart, 1))]),
-                                 axis=1, return_counts=True)
-        return pa.table(dict(zip(["range", "pair", "word", "tokens"], [*rows, counts])))
+        size = _LOWEST + 1
+        codes, counts = np.unique(
+            (_ranges(context) * size + _step(pair / np.maximum(context, 1))) * size
+            + _step(single / max(tokens - apart, 1)), return_counts=True)
+        return pa.table({"range": codes // size ** 2, "pair": codes // size % size, "word": codes % size,
+                         "tokens": counts})
 
     def learn(table: pa.Table) -> pa.Table:
         rows = np.stack([table["range"].to_numpy(), _estimate(table["pair"].to_numpy()),

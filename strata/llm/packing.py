@@ -10,56 +10,47 @@ offsets say how they fit together.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from strata.llm.words import small_batches
 from strata.session import fresh_work_dir
 from strata.sources.landing import table_path
 
 # How byte-level BPE vocabularies of this family split a text before merging.
-PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _TOKEN_BYTES = 4
 
 
-class PieceEncoder(dict):
-    """Token ids of texts, as little-endian 32-bit integers, keeping those of recent pieces.
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in such a vocabulary: printable ones for themselves,
+    the others for the code points from 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in plain]
+    return {chr(byte): byte for byte in plain} | {chr(256 + at): byte for at, byte in enumerate(others)}
 
-    A piece's ids do not depend on its surroundings, and most pieces of a text are
-    frequent words, so most of a text is encoded by looking its pieces up.
-    """
-
-    def __init__(self, path: str, end: int, kept: int = 400_000):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.end, self.kept = np.uint32(end).tobytes(), kept
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.kept:
-            self.clear()
-        ids = self[piece] = self._ids(piece)
-        return ids
 
-    def document(self, text: str | None) -> bytes:
-        """The ids of a text and the end token; only the latter for a null or empty text."""
-        if not text:
-            return self.end
-        if any(special in text for special in self.specials):
-            return self._ids(text) + self.end
-        return b"".join([*map(self.__getitem__, PIECES.findall(text)), self.end])
+def load_encoder(path: str) -> tiktoken.Encoding:
+    """Read a byte-level BPE vocabulary in JSON whose ids follow the order of its merges."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    vocabulary, letters = spec["model"]["vocab"], _byte_letters()
+    merged = [vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)]
+              for pair in spec["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"the ids in {path} don't follow the order of the merges")
+    special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+    ranks = {bytes(letters[letter] for letter in token): number for token, number in vocabulary.items()
+             if token not in special}
+    return tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
@@ -67,9 +58,10 @@ def tokenize(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     in its partition ``part``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = PieceEncoder(tokenizer, end), TaskContext.get().partitionId(), 0
+        encoder, part, before = load_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in small_batches(batches):
-            ids = [encoder.document(text) for text in batch["text"].to_pylist()]
+            ids = [np.array([*encoder.encode(text or "", allowed_special="all"), end], "<u4").tobytes()
+                   for text in batch["text"].to_pylist()]
             ends = before + np.cumsum([len(own) // _TOKEN_BYTES for own in ids])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(ids, pa.binary()), pa.array([part] * len(ids), pa.int32()),

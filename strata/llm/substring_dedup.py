@@ -31,18 +31,6 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[places], places
 
 
-def _candidates(words: Words, window: int, anchors: Questions, repeated: np.ndarray,
-                keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, places) of the windows that hold a repeated anchor."""
-    full, valid = windows(words, window)
-    seen = np.zeros(len(full) + PERIOD + 1, np.int32)
-    seen[places + 1] = repeated[anchors.places(keys)]
-    seen = np.cumsum(seen)
-    near = seen[PERIOD:PERIOD + len(full)] > seen[:len(full)]
-    chosen = np.flatnonzero(valid & near)
-    return full[chosen], chosen
-
-
 def _owners(table: pa.Table, words: Words) -> np.ndarray:
     """The id of each word's document; rows without an id come after all others."""
     ids = table["doc_id"].cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy()
@@ -56,28 +44,30 @@ class _Block:
         self.words = split_words(table["text"], lower=False)
         self.window, self.buckets = window, buckets
         self.ids = _owners(table, self.words)
-        self.keys, self.places = _anchors(self.words, window)
-        self.anchors = Questions(self.keys, buckets)
+        keys, self.places = _anchors(self.words, window)
+        self.anchors = Questions(keys, buckets)
 
     def often(self) -> np.ndarray:
         """How often each anchor occurs in the block, up to 2."""
-        counts = np.bincount(self.anchors.places(self.keys), minlength=len(self.anchors.keys))
-        return np.minimum(counts, 2).astype(np.uint8)
+        return np.minimum(np.bincount(self.anchors.at, minlength=len(self.anchors.keys)), 2).astype(np.uint8)
 
     def extend(self, answered: pa.Table) -> None:
-        """Find the windows to compare, and the smallest id in the block for each hash."""
+        """Find the windows that hold a repeated anchor, and the smallest id in the block for each."""
         repeated = self.anchors.read(answered, np.dtype(np.uint8))
-        keys, self.starts = _candidates(self.words, self.window, self.anchors, repeated, self.keys,
-                                        self.places)
-        self.asked = Questions(keys, self.buckets)
-        self.at = self.asked.places(keys)
+        full, valid = windows(self.words, self.window)
+        before = np.zeros(len(full) + PERIOD + 1, np.int32)
+        before[self.places + 1] = repeated[self.anchors.at]
+        before = np.cumsum(before)
+        near = before[PERIOD:PERIOD + len(full)] > before[:len(full)]
+        self.starts = np.flatnonzero(valid & near)
+        self.asked = Questions(full[self.starts], self.buckets)
         self.first = np.full(len(self.asked.keys), np.iinfo(np.int64).max)
-        np.minimum.at(self.first, self.at, self.ids[self.starts])
+        np.minimum.at(self.first, self.asked.at, self.ids[self.starts])
 
     def covered(self, answered: pa.Table) -> np.ndarray:
         """The words in windows that a document with a smaller id holds too."""
         elsewhere = self.asked.read(answered, np.dtype(np.uint8)).astype(bool)
-        later = elsewhere[self.at] | (self.first[self.at] < self.ids[self.starts])
+        later = elsewhere[self.asked.at] | (self.first[self.asked.at] < self.ids[self.starts])
         turns = np.zeros(len(self.words.hashes) + 1, np.int64)
         turns[self.starts[later]] += 1
         turns[self.starts[later] + self.window] -= 1
