@@ -55,7 +55,7 @@ def month_start(ts: str | Column) -> Column:
 
 def normalized_email(email: str | Column) -> Column:
     """Trimmed, lower-cased address, or NULL when it lacks text on either side of its first '@'."""
-    e = F.lower(F.trim(_col(email)))
+    e = F.lower(F.regexp_replace(_col(email), r"^\s+|\s+$", ""))
     at = F.instr(e, "@")
     return F.when((at > 1) & (F.length(e) > at), e)
 

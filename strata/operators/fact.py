@@ -68,33 +68,13 @@ def fact_merge(stored: DataFrame | None, current_batch: DataFrame, dim_customer:
     return done.unionByName(pending)
 
 
-def touched_partitions(stored: DataFrame, current_batch: DataFrame, dim_customer: DataFrame,
-                       dim_product: DataFrame, part_col: str = "year") -> list:
-    """Partition values a merge of ``current_batch`` must rewrite.
-
-    They are the partitions of the incoming lines, of the stored copies those
-    lines replace (matched NULL-safely on the key), and of stored lines whose
-    missing dimension keys the dimensions can now fill. Only key and
-    partition columns are read to find them; the list itself is small (one
-    value per partition).
-    """
-    keys = current_batch.select(*[F.col(k).alias(f"_b_{k}") for k in LINE_KEY])
-    cond = None
-    for k in LINE_KEY:
-        part = F.col(k).eqNullSafe(F.col(f"_b_{k}"))
-        cond = part if cond is None else cond & part
-    replaced = stored.select(*LINE_KEY, part_col).join(keys, cond, "left_semi").select(part_col)
-    orphan_c = (stored.filter(F.col(CUSTOMER_KEY).isNull() & F.col("customer_id").isNotNull())
-                .select("customer_id", part_col)
-                .join(customer_keys(dim_customer).select("customer_id"), "customer_id", "left_semi")
-                .select(part_col))
-    orphan_p = (stored.filter(F.col(PRODUCT_KEY).isNull() & F.col("product_id").isNotNull())
-                .select("product_id", part_col)
-                .join(product_keys(dim_product).select("product_id"), "product_id", "left_semi")
-                .select(part_col))
-    values = (current_batch.select(part_col).unionByName(replaced).unionByName(orphan_c)
-              .unionByName(orphan_p).distinct().collect())
-    return [r[0] for r in values]
+def fillable_lines(stored: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Stored lines with a missing dimension key that the dimensions can now fill."""
+    customers = (stored.filter(F.col(CUSTOMER_KEY).isNull())
+                 .join(customer_keys(dim_customer).select("customer_id"), "customer_id", "left_semi"))
+    products = (stored.filter(F.col(PRODUCT_KEY).isNull())
+                .join(product_keys(dim_product).select("product_id"), "product_id", "left_semi"))
+    return customers.unionByName(products)
 
 
 def returned_fact(stored: DataFrame) -> DataFrame:

@@ -27,20 +27,18 @@ from strata.functions.columns import timestamp_literal
 from strata.functions.udfs import register_discount_function
 from strata.operators import fact as fact_ops
 from strata.operators import scd
-from strata.operators.dedup import (CUSTOMER_KEY, LINE_KEY, PRODUCT_KEY, current_lines,
-                                    latest_customers, latest_products)
+from strata.operators.dedup import (CUSTOMER_KEY, LINE_KEY, ORDER_RANGE, PRODUCT_KEY, current_lines,
+                                    latest_customers, latest_products, with_order_range)
 from strata.operators.keys import assign_surrogate_keys, max_key, max_key_frame
 from strata.operators.merge import upsert
 from strata.plans import sql_fragments as q
 from strata.plans.silver import clean_customers, clean_orders, clean_products
 from strata.session import checkpoint_root, configure, fresh_work_dir
 from strata.sources.landing import CUSTOMERS, PRODUCTS, Sources
-from strata.sources.store import TableStore, partition_folder
+from strata.sources.store import TableStore
 
 GOLD_DATABASE = "gold"
 DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS = "dim_customer", "dim_product", "fact_orders"
-# The fact is stored in one folder per order year.
-FACT_PARTITION = "year"
 CUSTOMER_SURROGATE = "DimCustomerKey"
 # Columns whose change opens a new product version.
 PRODUCT_TRACKED = ["product_name", "category", "brand", "price", "discount_price"]
@@ -89,17 +87,13 @@ class GoldLoader:
         self._pending_quarantine: dict[str, tuple[DataFrame, str]] = {}
 
     def publish_all(self) -> None:
-        """Write the latest quarantine sets and point the catalog tables at the current versions.
+        """Write the latest quarantine sets.
 
-        A replay of many loads defers both to its end: each load's quarantine
-        set contains the previous one, and only the final tables are read.
+        A replay of many loads defers them to its end: each load's set contains the previous one.
         """
         for dataset, (df, key) in self._pending_quarantine.items():
             quarantine_null_keys(self.store, df, key, dataset)
         self._pending_quarantine.clear()
-        self.store.flush()
-        for name in (DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS):
-            self.store.publish(name)
 
     def _quarantine(self, df: DataFrame, key: str, dataset: str) -> DataFrame:
         if self.publish:
@@ -112,7 +106,7 @@ class GoldLoader:
         source = customer_source(kept)
         dim = scd.scd1_merge(self.store.read(DIM_CUSTOMER), source, CUSTOMER_KEY,
                              CUSTOMER_SURROGATE, batch_ts)
-        return self.store.commit(dim, DIM_CUSTOMER, register=self.publish)
+        return self.store.commit(dim, DIM_CUSTOMER)
 
     def load_products(self, bronze_products: DataFrame, batch_ts) -> DataFrame:
         silver = clean_products(bronze_products, self.discount_fn)
@@ -120,33 +114,28 @@ class GoldLoader:
         source = product_source(kept)
         dim = scd.scd2_merge(self.store.read(DIM_PRODUCT), source, PRODUCT_KEY,
                              PRODUCT_TRACKED, batch_ts)
-        return self.store.commit(dim, DIM_PRODUCT, register=self.publish)
+        return self.store.commit(dim, DIM_PRODUCT)
 
     def load_fact(self, bronze_lines_batch: DataFrame) -> DataFrame:
-        """Merge a batch of landed order rows into the fact, rewriting only the touched years.
+        """Merge a batch of landed order rows into the fact, which is stored by order range.
 
-        The fact is stored in one folder per order year. The batch's current
-        lines are materialized once (they feed the touched-year search and the
-        merge), then only the touched years are read, merged and written; the
-        other years keep their folders.
+        The merge rewrites the ranges of the batch, and those with lines whose missing dimension keys
+        can now be filled.
         """
         dim_c, dim_p = self.store.read(DIM_CUSTOMER), self.store.read(DIM_PRODUCT)
         if dim_c is None or dim_p is None:
             raise RuntimeError("load the dimensions before the fact")
         checkpoint_root(self.spark)
-        batch = clean_orders(current_lines(bronze_lines_batch)).checkpoint(eager=True)
+        batch = with_order_range(clean_orders(current_lines(bronze_lines_batch))).checkpoint(eager=True)
         stored = self.store.read(FACT_ORDERS)
-        if stored is None:
-            merged = fact_ops.fact_merge(None, batch, dim_c, dim_p)
-            return self.store.commit_partitions(merged, FACT_ORDERS, FACT_PARTITION,
-                                                register=self.publish)
-        touched = fact_ops.touched_partitions(stored, batch, dim_c, dim_p, FACT_PARTITION)
-        if not touched:
-            return stored
-        previous = self.store.read(FACT_ORDERS, [partition_folder(v) for v in touched])
-        merged = fact_ops.fact_merge(previous, batch, dim_c, dim_p)
-        return self.store.commit_partitions(merged, FACT_ORDERS, FACT_PARTITION, replace=touched,
-                                            register=self.publish)
+
+        def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
+            kept = None if old is None else old.drop(ORDER_RANGE)
+            return with_order_range(fact_ops.fact_merge(kept, new, dim_c, dim_p))
+
+        return self.store.merge_partitions(
+            batch, FACT_ORDERS, ORDER_RANGE, merge,
+            also=None if stored is None else fact_ops.fillable_lines(stored, dim_c, dim_p))
 
     def load(self, customers: DataFrame | None, products: DataFrame | None,
              lines_batch: DataFrame | None, batch_ts) -> LoadResult:
@@ -206,7 +195,7 @@ def _ntz(value: dt.datetime):
 
 
 def _gold_store(spark: SparkSession) -> TableStore:
-    return TableStore(spark, fresh_work_dir(spark, "gold"), GOLD_DATABASE, defer_log=True)
+    return TableStore(spark, fresh_work_dir(spark, "gold"), GOLD_DATABASE)
 
 
 def _loads(spark: SparkSession, source_dir: str, n: int | None, customers=True, products=True,
@@ -215,7 +204,9 @@ def _loads(spark: SparkSession, source_dir: str, n: int | None, customers=True,
     sources = Sources(spark, source_dir)
     cuts = month_cutoffs(sources.order_lines if fact else
                          (sources.customers if customers else sources.products), limit=n)
-    return run_monthly_loads(spark, sources, _gold_store(spark), cuts, customers, products, fact)
+    # Without any landing there is still one load, which creates empty tables.
+    return run_monthly_loads(spark, sources, _gold_store(spark), cuts or [dt.datetime(1970, 2, 1)],
+                             customers, products, fact)
 
 
 # -- jobs over a source folder -----------------------------------------------------------

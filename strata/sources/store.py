@@ -1,39 +1,19 @@
-"""Parquet tables under one root folder, published as named catalog tables.
-
-Two kinds of table:
-
-* **Snapshots** (silver) are rebuilt in full from bronze and overwritten in
-  place; they never read themselves, so overwriting is safe.
-* **Versioned tables** (dimensions, facts, keyed stream targets) are merged
-  from their own previous content. Spark cannot overwrite a table it is
-  reading, and plain Parquet has no row-level MERGE, so each commit writes a
-  complete new version to a fresh folder and only then records it in a small
-  commit log and repoints the catalog table. A failed write leaves the
-  previous version current; a crash after the write but before the log entry
-  leaves an orphan folder that is never read.
-
-The commit log is itself a Parquet dataset, read and appended with Spark, so
-the store works on any file system Spark can write to.
+"""Parquet tables under one root folder, registered in the catalog by name.
+
+Silver snapshots are rebuilt in full and overwritten in place. Tables that are merged from their own
+content are written in one of two ways. A dimension goes to a new folder of its own, and the
+catalog's table then moves there. A fact is a partitioned table, of which a load rewrites only
+the partitions it touches. If a write fails, the table stays as it was and the load can be repeated.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-COMMIT_LOG = "_commits"
-# Folder key of a partition inside a version folder.
-PART_KEY = "part_key"
-# Folder name Spark gives a NULL partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def partition_folder(value) -> str:
-    """The folder key a partition value is written under."""
-    return NULL_PARTITION if value is None else str(value)
 
 
 def register_table(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> None:
@@ -53,6 +33,19 @@ def register_table(spark: SparkSession, table: str, path: str, fmt: str = "parqu
     spark.sql(f"REFRESH TABLE {table}")
 
 
+def register_partitions(spark: SparkSession, table: str, path: str, new: bool) -> None:
+    """Name a partitioned dataset as a catalog table, and list its partitions there.
+
+    A ``new`` table takes the place of one that pointed elsewhere, whose files stay as they are.
+    """
+    if new and spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and manages its own files")
+        spark.sql(f"DROP TABLE {table}")
+    register_table(spark, table, path)
+    spark.catalog.recoverPartitions(table)
+
+
 def save_managed_table(df: DataFrame, table: str, mode: str = "overwrite") -> DataFrame:
     """Create or replace (or append to) a table whose files the catalog manages."""
     spark = df.sparkSession
@@ -63,19 +56,12 @@ def save_managed_table(df: DataFrame, table: str, mode: str = "overwrite") -> Da
 
 
 class TableStore:
-    """Snapshots and versioned tables under ``root``, registered in ``database``."""
+    """Tables under ``root``, registered in ``database``."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "strata",
-                 defer_log: bool = False):
-        """``defer_log`` keeps commit-log entries in memory until :meth:`flush`; a job that
-        replays many loads into a fresh root uses it, since it restarts from scratch anyway."""
+    def __init__(self, spark: SparkSession, root: str, database: str = "strata"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        self.defer_log = defer_log
-        self._pending: dict[str, list[tuple]] = {}
-        self._versions: dict[str, int | None] = {}
-        self._manifests: dict[str, dict[str | None, str]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -95,140 +81,47 @@ class TableStore:
             register_table(self.spark, self.table_name(name), self.path(name))
         return self.spark.read.parquet(self.path(name))
 
-    def append(self, df: DataFrame, name: str) -> None:
-        df.write.mode("append").parquet(self.path(name))
-
     def read_snapshot(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    # -- versioned tables --------------------------------------------------------------
-    def _log_path(self, name: str) -> str:
-        return f"{self.path(name)}/{COMMIT_LOG}"
-
-    def version(self, name: str) -> int | None:
-        """The latest committed version of ``name``, or None when it was never committed."""
-        if name not in self._versions:
-            try:
-                row = self.spark.read.parquet(self._log_path(name)).agg(F.max("version")).first()
-                self._versions[name] = None if row is None or row[0] is None else int(row[0])
-            except AnalysisException:
-                self._versions[name] = None
-        return self._versions[name]
-
-    def exists(self, name: str) -> bool:
-        return self.version(name) is not None
-
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self.path(name)}/v{version:06d}"
-
-    def manifest(self, name: str) -> dict[str | None, str]:
-        """Folders of the current version: partition key (None when unpartitioned) -> location."""
-        v = self.version(name)
-        if v is None:
-            return {}
-        if name not in self._manifests:
-            rows = (self.spark.read.parquet(self._log_path(name))
-                    .filter(F.col("version") == v).select("part", "location").collect())
-            self._manifests[name] = {r.part: r.location for r in rows}
-        return self._manifests[name]
-
-    def read(self, name: str, parts: list[str] | None = None) -> DataFrame | None:
-        """The current version of ``name`` (only the listed partitions, if given), or None."""
-        manifest = self.manifest(name)
-        if not manifest:
-            return None
-        locations = [loc for part, loc in manifest.items() if parts is None or part in parts]
-        if not locations:
+    # -- merged tables -----------------------------------------------------------------
+    def location(self, name: str) -> str | None:
+        """Where the catalog's table ``name`` lies, or None if it has none under this root."""
+        table = self.table_name(name)
+        if not self.spark.catalog.tableExists(table):
             return None
-        return self.spark.read.parquet(*sorted(locations))
-
-    def _record(self, name: str, version: int, manifest: dict[str | None, str]) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(version, part, loc, now) for part, loc in sorted(manifest.items(), key=str)]
-        self._versions[name] = version
-        self._manifests[name] = dict(manifest)
-        if self.defer_log:
-            self._pending.setdefault(name, []).extend(rows)
-        else:
-            self._write_log(name, rows)
-
-    def _write_log(self, name: str, rows: list[tuple]) -> None:
-        entries = self.spark.createDataFrame(
-            rows, "version int, part string, location string, committed_at timestamp_ntz")
-        entries.coalesce(1).write.mode("append").parquet(self._log_path(name))
-
-    def flush(self) -> None:
-        """Write deferred commit-log entries."""
-        for name, rows in self._pending.items():
-            if rows:
-                self._write_log(name, rows)
-        self._pending.clear()
-
-    def commit(self, df: DataFrame, name: str, register: bool = True) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and make it current.
-
-        ``df`` may read the current version: it is written to a new folder.
-        Returns the new version read back, which also cuts the lineage.
-        """
-        current = self.version(name)
-        nxt = 1 if current is None else current + 1
-        target = self._version_path(name, nxt)
-        df.write.mode("errorifexists").parquet(target)
-        self._record(name, nxt, {None: target})
-        if register:
-            self.publish(name)
-        return self.spark.read.parquet(target)
-
-    def commit_partitions(self, df: DataFrame, name: str, part_col: str,
-                          replace: list | None = None, register: bool = True) -> DataFrame:
-        """Write a partitioned version, rewriting only the partitions in ``replace``.
-
-        ``df`` holds the complete new content of the replaced partitions (all
-        partitions when ``replace`` is None). Other partitions keep the folders
-        of earlier versions, so a load touching two years rewrites two years.
-        ``part_col`` should be integer-like (a year); its value names the folder.
+        found = (self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+                 .filter("col_name = 'Location'").select("data_type").first())
+        plain = [re.sub(r"^[a-z0-9]+:/+", "/", path) for path in (found[0] if found else "", self.path(name))]
+        return found[0] if f"{plain[0]}/".startswith(f"{plain[1]}/") else None
+
+    def read(self, name: str) -> DataFrame | None:
+        """The table ``name``, or None before its first load."""
+        found = self.location(name)
+        return None if found is None else self.spark.read.parquet(found)
+
+    def commit(self, df: DataFrame, name: str) -> DataFrame:
+        """Make ``df`` the new content of the table ``name``, from which it may be read."""
+        folder = f"{self.path(name)}/{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        register_table(self.spark, self.table_name(name), folder)
+        return self.spark.read.parquet(folder)
+
+    def merge_partitions(self, batch: DataFrame, name: str, partition: str, merge: Callable,
+                         also: DataFrame | None = None) -> DataFrame:
+        """Merge ``batch`` into the table ``name`` and rewrite only the partitions it touches.
+
+        ``merge(stored, batch)`` gives the new content of those partitions, and never leaves one empty;
+        ``stored`` is None for a new table. ``also`` names more partitions to merge. One
+        value for each touched partition reaches the driver.
         """
-        current = self.version(name)
-        nxt = 1 if current is None else current + 1
-        target = self._version_path(name, nxt)
-        (df.withColumn(PART_KEY, F.col(part_col).cast("string"))
-         .write.mode("errorifexists").partitionBy(PART_KEY).parquet(target))
-        written = {}
-        try:
-            files = self.spark.read.parquet(target).inputFiles()
-        except AnalysisException:
-            files = []
-        for f in files:
-            folder = f.rsplit("/", 1)[0]
-            written[folder.rsplit(f"{PART_KEY}=", 1)[1]] = folder
-        manifest = {} if replace is None or current is None else dict(self.manifest(name))
-        for value in replace or []:
-            manifest.pop(partition_folder(value), None)
-        manifest.update(written)
-        self._record(name, nxt, manifest)
-        if register:
-            self.publish(name)
+        stored = self.read(name)
+        if stored is not None:
+            touched = batch.select(partition)
+            touched = touched if also is None else touched.union(also.select(partition))
+            values = [row[0] for row in touched.distinct().collect()]
+            stored = stored.filter(F.col(partition).isin(values))
+        (merge(stored, batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition).parquet(self.path(name)))
+        register_partitions(self.spark, self.table_name(name), self.path(name), new=stored is None)
         return self.read(name)
-
-    def publish(self, name: str) -> None:
-        """Write any deferred log entries and point the catalog name at the current version.
-
-        An unpartitioned version is a table located at its folder; a
-        partitioned version, whose partitions may sit in several version
-        folders, is a view over the union of its partition folders.
-        """
-        self.flush()
-        manifest = self.manifest(name)
-        if not manifest:
-            return
-        table = self.table_name(name)
-        if list(manifest) == [None]:
-            register_table(self.spark, table, manifest[None])
-            return
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        if self.spark.catalog.tableExists(table) and \
-                self.spark.catalog.getTable(table).tableType != "VIEW":
-            self.spark.sql(f"DROP TABLE {table}")
-        union = " UNION ALL ".join(f"SELECT * FROM parquet.`{loc}`"
-                                   for loc in sorted(manifest.values()))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS {union}")

@@ -1,16 +1,9 @@
 """Continuously maintained tables fed by the landing or bronze streams.
 
-Two patterns:
-
-* **Stateful Structured Streaming** where Spark's operators express the
-  semantics: de-duplication under a watermark, hourly windows, the latest
-  state per key, and row-by-row cleaning into silver. State lives in the
-  checkpoint; sinks are the Parquet file sink (exactly-once through its log)
-  or ``foreachBatch`` into a versioned table.
-* **foreachBatch merges** where a row can replace an earlier one (corrected
-  order lines, late product changes): each micro-batch is merged into a
-  versioned table with a latest-wins rule, so a batch delivered twice after a
-  restart changes nothing.
+Rows that stand for themselves are appended by Spark's file sink. Counts per hour and the latest state
+per key are kept in the stream's state, and their updates merged into a table. Where a row can repeat or
+replace an earlier one, each micro-batch is merged into the partitions it touches. All merges give the
+same result if a batch is delivered twice, and no row is too late to count.
 
 Every entry point drains what is available (``availableNow``) and returns when
 the stream stops, so a scheduler can run it repeatedly.
@@ -25,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.functions.columns import order_time
-from strata.operators.dedup import (LINE_KEY, LINE_ORDER, current_lines, latest_by_key)
+from strata.operators.dedup import (LINE_KEY, LINE_ORDER, ORDER_RANGE, current_lines, latest_by_key,
+                                    with_order_range)
 from strata.operators.history import CHANGE_KEY, CHANGE_SEQUENCE, CHANGE_ORDER, product_history
 from strata.plans.silver import clean_orders, clean_products
 from strata.session import checkpoint_root, configure
-from strata.sources.store import TableStore, partition_folder, register_table
+from strata.sources.store import TableStore, register_table
 
 EVENT_TIME = "_event_time"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -67,9 +61,10 @@ def _drain(writer) -> None:
 
 def _merge_sink(store: TableStore, name: str,
                 merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> Callable:
-    """A foreachBatch function committing ``merge(current, batch)`` as the next version of ``name``."""
+    """A foreachBatch function that makes ``merge(current, batch)`` the new content of ``name``."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        store.commit(merge(store.read(name), batch), name)
+        checkpoint_root(store.spark)
+        store.commit(merge(store.read(name), batch.checkpoint()), name)
     return run
 
 
@@ -105,38 +100,39 @@ def stage_products(spark: SparkSession, bronze_dir: str, schema: StructType, sta
 
 # -- stateful operators -------------------------------------------------------------------------
 
-def stream_distinct_rows(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
-                         checkpoint_dir: str, lateness: str = "1 day") -> DataFrame:
-    """Drop rows equal in every column to an earlier row.
+def stream_distinct_rows(spark: SparkSession, source_dir: str, schema: StructType,
+                         store: TableStore, checkpoint_dir: str, name: str = "distinct_rows") -> DataFrame:
+    """Drop rows equal in every column to an earlier row, however late they land.
 
-    The landing time is part of every row, so a copy carries its original's
-    landing time; the watermark on it bounds the de-duplication state.
+    A copy has its original's landing time, so a micro-batch is compared with its own landing days.
     """
     configure(spark)
-    use_disk_backed_state(spark)
-    stream = file_stream(spark, source_dir, schema)
-    cols = stream.columns
-    deduped = (stream.withColumn(EVENT_TIME, F.col("delivered_at").cast("timestamp"))
-               .withWatermark(EVENT_TIME, lateness)
-               .dropDuplicates([*cols, EVENT_TIME]).select(*cols))
-    _drain(deduped.writeStream.format("parquet").outputMode("append")
-           .option("checkpointLocation", checkpoint_dir).option("path", out_dir))
-    return spark.read.parquet(out_dir)
+    day = "landing_day"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        landed = F.coalesce(F.to_date("delivered_at"), F.lit("1970-01-01").cast("date"))
+        checkpoint_root(spark)
+        store.merge_partitions(
+            batch.withColumn(day, landed).checkpoint(), name, day,
+            lambda old, new: (new if old is None else old.unionByName(new)).distinct())
+
+    _drain(file_stream(spark, source_dir, schema).writeStream
+           .option("checkpointLocation", checkpoint_dir).foreachBatch(run))
+    return store.read(name).drop(day)
 
 
 def stream_landing_counts(spark: SparkSession, source_dir: str, schema: StructType,
-                          store: TableStore, checkpoint_dir: str, lateness: str = "1 day",
+                          store: TableStore, checkpoint_dir: str,
                           name: str = "landing_counts_per_hour") -> DataFrame:
     """Rows and raw amount landed per one-hour window of ``delivered_at``.
 
-    Updated windows are merged into a table keyed by window start; the
-    watermark lets finished windows leave the state.
+    Updated windows are merged into a table keyed by window start. The state holds one row per hour
+    and never expires, so a file may land with any delay.
     """
     configure(spark)
     use_disk_backed_state(spark)
     stream = file_stream(spark, source_dir, schema)
     counts = (stream.withColumn(EVENT_TIME, F.col("delivered_at").cast("timestamp"))
-              .withWatermark(EVENT_TIME, lateness)
               .groupBy(F.window(EVENT_TIME, "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("lines"), F.sum("total_amount").alias("amount"))
               .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
@@ -191,37 +187,11 @@ def merge_current_lines(current: DataFrame | None, batch: DataFrame) -> DataFram
     return latest_by_key(current.unionByName(incoming), LINE_KEY, LINE_ORDER)
 
 
-# The keyed current-lines table is stored one folder per landing month.
-LANDING_MONTH = "landing_month"
-
-
-def upsert_current_lines(store: TableStore, name: str,
-                         batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Merge a micro-batch into the current-lines table, rewriting only the months it touches.
-
-    A batch touches its own landing months and the months of the stored
-    copies its lines replace (found from the key columns); other months keep
-    their folders. Returns the table and the replaced stored copies.
-    """
+def upsert_current_lines(store: TableStore, name: str, batch: DataFrame) -> DataFrame:
+    """Merge a micro-batch into the table of current lines, which is stored by order range."""
     checkpoint_root(batch.sparkSession)
-    incoming = (current_lines(batch)
-                .withColumn(LANDING_MONTH, F.trunc(F.to_date("delivered_at"), "month"))
-                .checkpoint(eager=True))
-    stored = store.read(name)
-    if stored is None:
-        return store.commit_partitions(incoming, name, LANDING_MONTH), None
-    keys = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in LINE_KEY])
-    cond = None
-    for k in LINE_KEY:
-        part = stored[k].eqNullSafe(keys[f"_k_{k}"])
-        cond = part if cond is None else cond & part
-    replaced = stored.join(keys, cond, "left_semi")
-    touched = [r[0] for r in incoming.select(LANDING_MONTH)
-               .unionByName(replaced.select(LANDING_MONTH)).distinct().collect()]
-    previous = store.read(name, [partition_folder(v) for v in touched])
-    merged = incoming if previous is None else latest_by_key(
-        previous.unionByName(incoming), LINE_KEY, LINE_ORDER)
-    return store.commit_partitions(merged, name, LANDING_MONTH, replace=touched), replaced
+    return store.merge_partitions(with_order_range(current_lines(batch)).checkpoint(), name, ORDER_RANGE,
+                                  merge_current_lines)
 
 
 def stream_order_upsert(spark: SparkSession, source_dir: str, schema: StructType,
@@ -240,7 +210,7 @@ def stream_order_upsert(spark: SparkSession, source_dir: str, schema: StructType
         upsert_current_lines(store, name, batch)
 
     _drain(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(run))
-    return store.read(name).drop(LANDING_MONTH)
+    return store.read(name).drop(ORDER_RANGE)
 
 
 def daily_revenue(current: DataFrame) -> DataFrame:
@@ -255,35 +225,13 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str, schema: StructTyp
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Revenue per order day, corrected as re-deliveries and late lines arrive.
 
-    Each micro-batch updates the current lines, then re-aggregates the days
-    it touched; a correction moves a line's amount instead of adding it twice.
+    The stream maintains the current lines, and each run sums them up by day at its end. The sums
+    never depend on which lines they held before, so a correction may also move a line to another day,
+    and a run that was interrupted needs no repair.
     """
-    configure(spark)
-    lines_name, revenue_name = "order_lines_current", "daily_revenue"
-
-    def day_of(df: DataFrame) -> DataFrame:
-        return df.select(F.to_date(order_time("order_date")).alias("order_day"))
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        current, replaced = upsert_current_lines(store, lines_name, batch)
-        touched = day_of(batch)
-        if replaced is not None:
-            touched = touched.unionByName(day_of(replaced))
-        touched = touched.distinct()
-        fresh = daily_revenue(current.join(
-            touched, F.to_date(order_time("order_date")).eqNullSafe(touched["order_day"]),
-            "left_semi"))
-        old = store.read(revenue_name)
-        if old is None:
-            store.commit(fresh, revenue_name)
-            return
-        kept = old.join(fresh.select("order_day"),
-                        old["order_day"].eqNullSafe(fresh["order_day"]), "left_anti")
-        store.commit(kept.unionByName(fresh), revenue_name)
-
-    stream = file_stream(spark, source_dir, schema, max_files_per_trigger)
-    _drain(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(run))
-    return store.read(revenue_name)
+    lines = stream_order_upsert(spark, source_dir, schema, store, checkpoint_dir,
+                                max_files_per_trigger=max_files_per_trigger)
+    return store.commit(daily_revenue(lines), "daily_revenue")
 
 
 def stream_product_history(spark: SparkSession, source_dir: str, schema: StructType,

@@ -154,16 +154,16 @@ def test_distributed_rankings_match_windows(spark):
     assert _rows(got) == _rows(want.select(*got.columns))
 
 
-def test_store_versions_and_managed_tables(spark, scratch):
+def test_merged_and_managed_tables(spark, scratch):
     from strata.sources.store import save_managed_table
     store = TableStore(spark, scratch, "law_store")
     assert store.read("t") is None
     first = store.commit(spark.createDataFrame([(1, "a")], "k long, v string"), "t")
     second = store.commit(first.union(spark.createDataFrame([(2, "b")], "k long, v string")), "t")
-    assert store.version("t") == 2 and second.count() == 2
+    assert second.count() == 2 and first.count() == 1
     assert spark.table("law_store.t").count() == 2
-    fresh = TableStore(spark, scratch, "law_store")
-    assert fresh.version("t") == 2
+    assert TableStore(spark, scratch, "law_store").read("t").count() == 2
+    assert TableStore(spark, f"{scratch}/other", "law_store").read("t") is None
     managed = save_managed_table(spark.createDataFrame([(1,)], "x int"), "law_store.managed")
     assert managed.count() == 1
     assert save_managed_table(spark.createDataFrame([(2,)], "x int"), "law_store.managed",
@@ -184,21 +184,62 @@ def test_rankings_with_tie_groups_spanning_buckets(spark):
     assert _rows(got) == _rows(want.select(*got.columns))
 
 
-def test_partition_commit_rewrites_only_replaced_partitions(spark, scratch):
+def test_failed_load_leaves_the_table_and_can_be_repeated(spark, scratch):
+    store = TableStore(spark, scratch, "law_retry")
+    store.commit(spark.range(3), "t")
+    broken = spark.range(5).select(F.raise_error(F.lit("stop")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        store.commit(broken, "t")
+    assert store.read("t").count() == 3
+    assert store.commit(spark.range(5), "t").count() == 5
+
+
+def test_partition_merge_rewrites_only_touched_partitions(spark, scratch):
     store = TableStore(spark, scratch, "law_parts")
-    rows = [(1, 2021, 1.0), (2, 2022, 2.0), (3, 2023, 3.0), (4, None, 4.0)]
-    df = spark.createDataFrame(rows, "id long, year int, amount double")
-    store.commit_partitions(df, "f", "year", register=False)
-    first = dict(store.manifest("f"))
-    assert set(first) == {"2021", "2022", "2023", "__HIVE_DEFAULT_PARTITION__"}
-    # Replace 2023 (one row changes, one moves in from a new key) and the NULL year.
-    new = spark.createDataFrame([(3, 2023, 30.0), (5, 2023, 5.0)], "id long, year int, amount double")
-    out = store.commit_partitions(new, "f", "year", replace=[2023, None], register=False)
-    second = store.manifest("f")
-    assert second["2021"] == first["2021"] and second["2022"] == first["2022"]
-    assert second["2023"] != first["2023"] and "__HIVE_DEFAULT_PARTITION__" not in second
-    assert _rows(out.select("id", "year", "amount")) == [(1, 2021, 1.0), (2, 2022, 2.0),
-                                                         (3, 2023, 30.0), (5, 2023, 5.0)]
+    schema = "id long, amount double, part int"
+
+    def merge(old, new):
+        return new if old is None else old.join(new, "id", "left_anti").unionByName(new)
+
+    store.merge_partitions(spark.createDataFrame([(1, 1.0, 1), (2, 2.0, 2), (3, 3.0, 2)], schema), "f", "part",
+                           merge)
+    files = set(store.read("f").inputFiles())
+    out = store.merge_partitions(spark.createDataFrame([(3, 30.0, 2), (5, 5.0, 3)], schema), "f", "part", merge)
+    assert _rows(out.select("id", "amount")) == [(1, 1.0), (2, 2.0), (3, 30.0), (5, 5.0)]
+    assert {f for f in files if "part=1" in f} == {f for f in out.inputFiles() if "part=1" in f}
+    assert spark.catalog.getTable("law_parts.f").tableType == "EXTERNAL"
+    assert spark.table("law_parts.f").count() == 4
+
+
+def test_late_and_moved_lines_are_counted(spark, scratch):
+    """Made-up lines: a copy and an old line land days late, and a correction empties its order day."""
+    from strata.streaming import tables
+    schema = ("order_id long, customer_id long, product_id long, order_date string, total_amount double, "
+              "_rescued_data string, delivery_file string, delivered_at timestamp_ntz")
+    day = [dt.datetime(2024, 1, n) for n in range(1, 10)]
+    runs = [[(1, 1, 1, "2024-01-01", 5.0, None, "a", day[8]), (2, 1, 1, "2024-01-02", 1.0, None, "a", day[8])],
+            [(1, 1, 1, "2024-01-01", 5.0, None, "a", day[8]), (3, 1, 1, "2024-01-02", 2.0, None, "b", day[0]),
+             (1, 1, 1, "2024-01-03", 7.0, None, "c", day[8])]]
+    store, source = TableStore(spark, f"{scratch}/tables", "law_late"), f"{scratch}/in"
+    for rows in runs:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        args = (spark, source, spark.read.parquet(source).schema, store)
+        distinct = tables.stream_distinct_rows(*args, f"{scratch}/c1")
+        counts = tables.stream_landing_counts(*args, f"{scratch}/c2")
+        revenue = tables.stream_daily_revenue(*args, f"{scratch}/c3")
+    assert distinct.count() == 4
+    assert counts.agg(F.sum("lines")).first()[0] == 5
+    assert {str(r.order_day): (r.lines, r.revenue) for r in revenue.collect()} == \
+        {"2024-01-02": (2, 3.0), "2024-01-03": (1, 7.0)}
+
+
+def test_empty_dimension_has_key_zero_and_emails_lose_white_space(spark, small_dir, scratch):
+    from strata.functions.columns import normalized_email
+    from strata.plans.gold import max_customer_key
+    spark.read.parquet(f"{small_dir}/customers.parquet").limit(0).write.parquet(f"{scratch}/customers.parquet")
+    assert max_customer_key(spark, scratch).first()[0] == 0
+    row = spark.createDataFrame([(" A@b.c\t",)], "e string").select(normalized_email("e")).first()
+    assert row[0] == "a@b.c"
 
 
 def test_quarantine_splits_rows_without_loss(spark, data_root, scratch):
