@@ -184,7 +184,7 @@ def remove_passages(docs: DataFrame, items: DataFrame, max_words: int = 10, max_
     named = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"), "text")
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
-    marked = docs.withColumns({"_spans": F.array().cast("array<long>"),
+    marked = docs.drop("_words", "_hits").withColumns({"_spans": F.array().cast("array<long>"),
                                "_items": F.array().cast("array<string>")})
     for block in range(blocks):
         own = named.filter(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == block).collect()
