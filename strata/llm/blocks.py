@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,17 @@ ASKED = "bucket int, block int, keys binary, facts binary"
 ANSWERED = "block int, bucket int, answers binary, totals array<long>"
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Compress an array byte by byte: all first bytes, then all second ones, and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unpack(data: bytes | pa.Buffer, kind: np.dtype) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def deal_blocks(docs: DataFrame, block_bytes: int, apart: str | None = None) -> tuple[DataFrame, int]:
     """Documents (``doc_id``, ``text`` and other columns) dealt by ``block``, and the block count.
 
@@ -57,14 +69,16 @@ class Questions:
         cut = [slice(self._bounds[bucket], self._bounds[bucket + 1]) for bucket in some]
         return pa.table({"bucket": pa.array(some, pa.int32()),
                          "block": pa.array([block] * len(some), pa.int32()),
-                         "keys": pa.array([self.keys[own].tobytes() for own in cut], pa.binary()),
-                         "facts": pa.array([facts[own].tobytes() for own in cut], pa.binary())})
+                         # Keys are in order, so their differences have fewer digits.
+                         "keys": pa.array([pack(np.diff(self.keys[own], prepend=np.uint64(0))) for own in cut],
+                                          pa.binary()),
+                         "facts": pa.array([pack(facts[own]) for own in cut], pa.binary())})
 
     def read(self, answered: pa.Table, kind: np.dtype) -> np.ndarray:
         """The answers in the order of ``self.keys``."""
         out = np.zeros(len(self.keys), kind)
         for bucket, answers in zip(answered["bucket"].to_pylist(), answered["answers"]):
-            out[self._bounds[bucket]:self._bounds[bucket + 1]] = np.frombuffer(answers.as_buffer(), kind)
+            out[self._bounds[bucket]:self._bounds[bucket + 1]] = unpack(answers.as_buffer(), kind)
         return out
 
 
@@ -77,11 +91,11 @@ def answer(asked: DataFrame, fact: np.dtype,
     """
 
     def run(table: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-        facts = np.frombuffer(b"".join(table["facts"].to_pylist()), fact)
-        answers, totals = reply(keys, facts)
-        bounds = np.cumsum([0] + [len(own.as_buffer()) // 8 for own in table["keys"]])
-        parts = [answers[low:high].tobytes() for low, high in zip(bounds, bounds[1:])]
+        keys = [np.cumsum(unpack(own.as_buffer(), np.uint64), dtype=np.uint64) for own in table["keys"]]
+        facts = [unpack(own.as_buffer(), fact) for own in table["facts"]]
+        answers, totals = reply(np.concatenate(keys), np.concatenate(facts))
+        bounds = np.cumsum([0] + [len(own) for own in keys])
+        parts = [pack(answers[low:high]) for low, high in zip(bounds, bounds[1:])]
         return pa.table({"block": table["block"], "bucket": table["bucket"],
                          "answers": pa.array(parts, pa.binary()),
                          "totals": pa.array([totals] + [None] * (len(parts) - 1), pa.list_(pa.int64()))})
