@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import LINE_KEY, LINE_ORDER, latest_by_key
-from strata.operators.lookup import lookup_join
 
 CUSTOMER_KEY, PRODUCT_KEY = "DimCustomerKey", "DimProductKey"
 # Columns stored in the fact; customer_id and product_id are kept for merging, not returned.
@@ -40,8 +39,8 @@ def product_keys(dim_product: DataFrame) -> DataFrame:
 
 def attach_keys(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Fill NULL dimension keys from the dimensions; filled keys are kept."""
-    with_c = lookup_join(lines, customer_keys(dim_customer), ["customer_id"])
-    with_p = lookup_join(with_c, product_keys(dim_product), ["product_id"])
+    with_c = lines.join(customer_keys(dim_customer), "customer_id", "left")
+    with_p = with_c.join(product_keys(dim_product), "product_id", "left")
     return with_p.withColumns({
         CUSTOMER_KEY: F.coalesce(F.col(CUSTOMER_KEY), F.col("_ck")).cast("long"),
         PRODUCT_KEY: F.coalesce(F.col(PRODUCT_KEY), F.col("_pk")).cast("long"),

@@ -24,26 +24,6 @@ from strata.session import checkpoint_root
 
 BUCKET = "_bucket"
 SALT = "_salt"
-# Largest group, in rows, numbered by a single window in one task; larger groups are bucketed.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def largest_group(df: DataFrame, partition: Sequence[str], cap: int | None = None) -> int:
-    """Rows in the largest ``partition`` group (the whole table without a partition).
-
-    Without a partition, counting stops past ``cap``. Only this one number
-    reaches the driver.
-    """
-    if not partition:
-        return (df.limit(cap + 1) if cap is not None else df).count()
-    row = df.groupBy(*partition).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
-
-
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -64,11 +44,11 @@ def range_buckets(df: DataFrame, order: Sequence[Column], partition: Sequence[st
     Adds ``_bucket`` (ordered: every row of bucket i precedes every row of
     bucket i + 1 within a partition value) and ``_salt``, a random last sort
     key that lets a run of rows tied on the whole order split across buckets.
+    Unless ``buckets`` is given, adaptive execution sizes the buckets by their bytes.
     """
-    n = _bucket_count(df, buckets)
     checkpoint_root(df.sparkSession)
     return (df.withColumn(SALT, F.rand(17))
-            .repartitionByRange(n, *[F.col(p).asc_nulls_first() for p in partition], *order,
+            .repartitionByRange(*([buckets] if buckets else []), *[F.col(p).asc_nulls_first() for p in partition], *order,
                                 F.col(SALT))
             .withColumn(BUCKET, F.spark_partition_id())
             .checkpoint(eager=True))
@@ -76,9 +56,7 @@ def range_buckets(df: DataFrame, order: Sequence[Column], partition: Sequence[st
 
 def ordered_positions(df: DataFrame, order: Sequence[Column], partition: Sequence[str] = (),
                       position_col: str = "position", value: str | None = None,
-                      running_col: str | None = None, buckets: int | None = None,
-                      single_task_rows: int = SINGLE_TASK_ROWS,
-                      largest: int | None = None) -> DataFrame:
+                      running_col: str | None = None, buckets: int | None = None) -> DataFrame:
     """Add the 1-based position of each row within ``partition`` in ``order``.
 
     ``order`` holds sort expressions (e.g. ``F.col("amount").desc_nulls_last()``)
@@ -86,23 +64,8 @@ def ordered_positions(df: DataFrame, order: Sequence[Column], partition: Sequenc
     interchangeable and numbered arbitrarily. With ``value`` the running sum of
     that column up to and including the row is added as ``running_col``
     (NULL values count as 0; the sum is 0 when all are NULL).
-
-    When a count shows no group exceeds ``single_task_rows``, one window per
-    group does the work; otherwise the range-bucketed plan spreads it. A caller
-    that knows an upper bound on the largest group (from a cheaper table) can
-    pass it as ``largest`` to skip the count.
     """
     partition = list(partition)
-    if largest is None:
-        largest = largest_group(df, partition, single_task_rows)
-    if largest <= single_task_rows:
-        w = (Window.partitionBy(*partition) if partition else Window.partitionBy()).orderBy(*order)
-        out = df.withColumn(position_col, F.row_number().over(w).cast("long"))
-        if value:
-            upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            out = out.withColumn(running_col or f"running_{value}",
-                                 F.coalesce(F.sum(value).over(upto), F.lit(0)))
-        return out
     ranged = range_buckets(df, order, partition, buckets)
 
     aggs = [F.count(F.lit(1)).alias("_n")]

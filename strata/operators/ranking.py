@@ -21,9 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.lookup import broadcast_if_small
-from strata.operators.positions import (BUCKET, SALT, SINGLE_TASK_ROWS, largest_group,
-                                        range_buckets)
+from strata.operators.positions import BUCKET, SALT, range_buckets
 
 DENSE, RANK, ROW = "dense_rank", "rank", "row_number"
 DEFAULT_NAMES = {DENSE: "flag", RANK: "rank_flag", ROW: "row_num"}
@@ -57,21 +55,14 @@ def _bucket_offsets(stats: DataFrame, partition: list[str]) -> DataFrame:
 
 def add_rankings(df: DataFrame, partition: Sequence[str], value: str, descending: bool = True,
                  tie_break: Sequence[Column] = (), kinds: Sequence[str] = (DENSE, RANK, ROW),
-                 names: dict[str, str] | None = None, buckets: int | None = None,
-                 single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                 names: dict[str, str] | None = None, buckets: int | None = None) -> DataFrame:
     """Add the requested rankings of ``value`` within ``partition`` (NULL values last).
 
     ``tie_break`` orders rows of equal value for the unique position only.
-    Returned ranking columns are 32-bit integers starting at 1. When a count
-    shows no group exceeds ``single_task_rows``, the three window functions
-    run directly; otherwise the bucketed plan spreads each group.
+    Returned ranking columns are 32-bit integers starting at 1.
     """
     names = {**DEFAULT_NAMES, **(names or {})}
     partition = list(partition)
-    if largest_group(df, partition, single_task_rows) <= single_task_rows:
-        ranked = window_rankings(df, partition, value, descending, tie_break, kinds, names)
-        return ranked.select(*df.columns, *[F.col(names[k]).cast("int")
-                                            for k in (DENSE, RANK, ROW) if k in kinds])
     val = F.col(value)
     val_order = val.desc_nulls_last() if descending else val.asc_nulls_last()
     ranged = range_buckets(df, [val_order, *tie_break], partition, buckets)
@@ -88,9 +79,9 @@ def add_rankings(df: DataFrame, partition: Sequence[str], value: str, descending
     stats = local.groupBy(BUCKET, *partition).agg(
         F.count(F.lit(1)).alias("_n"), F.max("_ld").alias("_d"), F.max("_lr").alias("_maxrank"),
         F.min_by(value, "_ln").alias("_fa"), F.max_by(value, "_ln").alias("_la"))
-    offsets = broadcast_if_small(_bucket_offsets(stats, partition).select(
+    offsets = _bucket_offsets(stats, partition).select(
         F.col(BUCKET).alias("_o_b"), *[F.col(p).alias(f"_o_{p}") for p in partition],
-        "_off_n", "_off_d", "_cont", "_carried", "_fa"))
+        "_off_n", "_off_d", "_cont", "_carried", "_fa")
     cond = F.col(BUCKET) == F.col("_o_b")
     for p in partition:
         cond = cond & F.col(p).eqNullSafe(F.col(f"_o_{p}"))

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import month_start, order_time, timestamp_literal
 from strata.operators.dedup import current_lines, latest_customers, latest_products
-from strata.operators.lookup import broadcast_if_small, lookup_join
-from strata.operators.positions import largest_group, ordered_positions
+from strata.operators.positions import ordered_positions
 from strata.operators.ranking import top_k_with_ties
 from strata.plans import sql_fragments as q
 from strata.session import checkpoint_root, configure
@@ -68,7 +67,7 @@ def revenue_per_region_year(lines: DataFrame, customers: DataFrame, regions: Dat
     home = latest_customers(customers.drop("_rescued_data")).select("customer_id", "region_id")
     with_region = per_customer.join(home, "customer_id", "left")
     names = regions.select("region_id", "region_name")
-    named = lookup_join(with_region, names, ["region_id"])
+    named = with_region.join(names, "region_id", "left")
     return named.groupBy("year", "region_id", "region_name").agg(
         F.sum("rev").alias("revenue"), F.count("customer_id").alias("customers"))
 
@@ -186,29 +185,24 @@ def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohort_retention(dated_lines(_src(spark, source_dir).order_lines))
 
 
-def running_spend(lines: DataFrame, largest: int | None = None) -> DataFrame:
+def running_spend(lines: DataFrame) -> DataFrame:
     """Each customer's cumulative spend after every line, in (order time, order, product) order.
 
-    Above the single-task bound the running sum is computed over range buckets
-    of (customer, order time), so the guest account's lines are spread over
-    many tasks. ``largest`` is an upper bound on one customer's lines, if known.
+    The running sum is computed over range buckets of (customer, order time), so
+    the guest account's lines are spread over many tasks.
     """
     dated = lines.filter(F.col("customer_id").isNotNull() & F.col("order_time").isNotNull())
     order = [F.col("order_time").asc(), F.col("order_id").asc_nulls_last(),
              F.col("product_id").asc_nulls_last()]
     out = ordered_positions(dated, order, ["customer_id"], position_col="_pos",
-                            value="total_amount", running_col="running_revenue", largest=largest)
+                            value="total_amount", running_col="running_revenue")
     return out.select("order_id", "customer_id", "product_id", "order_time", "total_amount",
                       F.col("running_revenue").cast("double"))
 
 
 def running_spend_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's cumulative spend after every order line, in order time."""
-    raw = _src(spark, source_dir).order_lines
-    # A customer's current lines never outnumber its delivered lines: a one-column bound.
-    bound = largest_group(raw.select("customer_id").filter(F.col("customer_id").isNotNull()),
-                          ["customer_id"])
-    return running_spend(dated_lines(raw), largest=bound)
+    return running_spend(dated_lines(_src(spark, source_dir).order_lines))
 
 
 # Recency is measured up to this instant.
@@ -241,7 +235,7 @@ def rfm(lines: DataFrame, as_of: dt.datetime = RFM_AS_OF) -> DataFrame:
     out = members
     for col, desc, score in [("recency_days", True, "r_score"), ("frequency", False, "f_score"),
                              ("monetary", False, "m_score")]:
-        cum = broadcast_if_small(_cumulative(members, col, desc))
+        cum = _cumulative(members, col, desc)
         out = out.join(cum, col, "left").withColumn(
             score, F.ceil(F.lit(5.0) * F.col(f"_cum_{col}") / F.lit(n)).cast("int"))
     return out.select("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score",
@@ -256,7 +250,7 @@ def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def customers_in_regions(customers: DataFrame, regions: DataFrame) -> DataFrame:
     counts = latest_customers(customers.drop("_rescued_data")).groupBy("region_id").agg(
         F.count(F.lit(1)).alias("customers"))
-    return lookup_join(counts, regions.select("region_id", "region_name"), ["region_id"]).select(
+    return counts.join(regions.select("region_id", "region_name"), "region_id", "left").select(
         "region_id", "region_name", "customers")
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import order_time
 from strata.operators.dedup import current_lines, row_multiplicity
-from strata.operators.lookup import lookup_join
 from strata.operators.quality import (conform, failure_counts, load_rules, split_by_rules,
                                       tag_failed_rules)
+from strata.plans import silver
 from strata.plans import sql_fragments as q
 from strata.session import configure, fresh_work_dir
 from strata.sources.landing import (CUSTOMERS, ORDER_LINES, ORDER_SCHEMA, PRODUCTS, Sources)
@@ -40,9 +40,12 @@ def quarantine(spark: SparkSession, sources: Sources, store: TableStore) -> tupl
 
 
 def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Set aside rows failing a load rule and count failures per dataset and rule."""
+    """Set aside rows failing a load rule and count failures per dataset and rule; the others go to silver."""
     s = _src(spark, source_dir)
-    counts, _ = quarantine(spark, s, TableStore(spark, fresh_work_dir(spark, "quarantine")))
+    counts, passing = quarantine(spark, s, TableStore(spark, fresh_work_dir(spark, "quarantine")))
+    silver.build_silver_customers(spark, passing[CUSTOMERS])
+    silver.build_silver_products(spark, passing[PRODUCTS])
+    silver.build_silver_orders(spark, passing[ORDER_LINES])
     return counts
 
 
@@ -73,7 +76,7 @@ def orphans(lines: DataFrame, customers: DataFrame, products: DataFrame) -> Data
         .withColumn("_c", F.lit(True))
     known_p = products.filter(F.col("product_id").isNotNull()).select("product_id").distinct() \
         .withColumn("_p", F.lit(True))
-    flagged = lookup_join(lookup_join(lines, known_c, ["customer_id"]), known_p, ["product_id"])
+    flagged = lines.join(known_c, "customer_id", "left").join(known_p, "product_id", "left")
     out = flagged.select("order_id", "customer_id", "product_id", "delivered_at",
                          F.col("_c").isNull().alias("missing_customer"),
                          F.col("_p").isNull().alias("missing_product"))
@@ -89,7 +92,7 @@ def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def landed_before_customer(lines: DataFrame, customers: DataFrame) -> DataFrame:
     firsts = (customers.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
               .agg(F.min("delivered_at").alias("customer_first_landed")))
-    joined = lookup_join(lines.filter(F.col("customer_id").isNotNull()), firsts, ["customer_id"],
+    joined = lines.filter(F.col("customer_id").isNotNull()).join(firsts, ["customer_id"],
                          how="inner")
     return joined.filter(F.col("customer_first_landed") > F.col("delivered_at")).select(
         "order_id", "customer_id", "product_id", F.col("delivered_at").alias("line_landed"),

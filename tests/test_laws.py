@@ -44,10 +44,9 @@ def test_surrogate_keys_ignore_partitioning(spark):
     ids = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("customer_id"))
     one = assign_surrogate_keys(ids.repartition(1), "k", ["customer_id"], 10)
     many = assign_surrogate_keys(ids.repartition(13), "k", ["customer_id"], 10)
-    spread = assign_surrogate_keys(ids.repartition(13), "k", ["customer_id"], 10,
-                                   single_task_limit=0)
+    spread = assign_surrogate_keys(ids.repartition(13), "k", ["customer_id"], 10)
     bucketed = ordered_positions(ids.repartition(7), [F.col("customer_id").asc()],
-                                 position_col="k", buckets=4, single_task_rows=0)
+                                 position_col="k", buckets=4)
     assert sorted(r.k for r in bucketed.collect()) == list(range(1, 5001))
     assert _rows(one) == _rows(many) == _rows(spread)
     keys = [r.k for r in one.collect()]
@@ -58,7 +57,7 @@ def test_positions_match_a_window(spark):
     df = spark.range(0, 3000).select((F.col("id") % 4).alias("g"), (F.col("id") % 37).alias("v"),
                                      F.col("id"))
     got = ordered_positions(df, [F.col("v").desc(), F.col("id").asc()], ["g"], value="v",
-                            running_col="run", buckets=5, single_task_rows=0)
+                            running_col="run", buckets=5)
     w = Window.partitionBy("g").orderBy(F.col("v").desc(), F.col("id").asc())
     want = df.select("g", "v", "id", F.row_number().over(w).alias("position"),
                      F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
@@ -149,7 +148,7 @@ def test_distributed_rankings_match_windows(spark):
         F.when(F.col("id") % 13 == 0, None).otherwise((F.col("id") * 7) % 29).cast("double")
         .alias("amount"), F.col("id"))
     tie = [F.col("id").asc()]
-    got = add_rankings(df, ["year"], "amount", tie_break=tie, buckets=6, single_task_rows=0)
+    got = add_rankings(df, ["year"], "amount", tie_break=tie, buckets=6)
     want = window_rankings(df, ["year"], "amount", tie_break=tie)
     assert _rows(got) == _rows(want.select(*got.columns))
 
@@ -179,7 +178,7 @@ def test_rankings_with_tie_groups_spanning_buckets(spark):
         .when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.col("id") % 4).cast("double")
         .alias("amount"), F.col("id"))
     tie = [F.col("id").asc()]
-    got = add_rankings(df, ["year"], "amount", tie_break=tie, buckets=8, single_task_rows=0)
+    got = add_rankings(df, ["year"], "amount", tie_break=tie, buckets=8)
     want = window_rankings(df, ["year"], "amount", tie_break=tie)
     assert _rows(got) == _rows(want.select(*got.columns))
 
