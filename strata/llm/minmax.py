@@ -51,6 +51,13 @@ class Similarity:
         values, share = self.bands * self.rows, self.percent / 100
         return max(1, int(values * share - 5 * (values * share * (1 - share)) ** 0.5))
 
+    def bits(self) -> int:
+        """Bits of each signature value that a band's number holds."""
+        return 64 // self.rows
+
+    def band_names(self) -> list[str]:
+        return [f"band_{band}" for band in range(self.bands)]
+
 
 def signatures(keys: np.ndarray, offsets: np.ndarray, values: int) -> np.ndarray:
     """Minimum and maximum of every set under each permutation: a row of ``values`` per set.
@@ -77,8 +84,11 @@ def node_ids(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def sketch(items: DataFrame, how: Similarity, text: str = "text") -> DataFrame:
-    """Replace the text column by ``n_shingles``, ``node``, ``bands`` and ``signature`` (a byte of
-    each value). A null text, or one without shingles, has null for the last three."""
+    """Replace the text column by ``n_shingles``, ``node`` and a number for each band, which holds the
+    leading bits of its values. A null text, or one without shingles, has null for all but the first.
+
+    Plain numbers let Spark group the rows by hashing; arrays would have it sort them.
+    """
     rest = [field for field in items.schema if field.name != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,25 +98,23 @@ def sketch(items: DataFrame, how: Similarity, text: str = "text") -> DataFrame:
             some = np.flatnonzero(counts)
             places = np.append(offsets[some], offsets[-1])
             values = signatures(keys, places, how.bands * how.rows)
+            leading = mix(values) >> np.uint64(64 - how.bits())
             bands = np.zeros((len(some), how.bands), np.uint64)
             for row in range(how.rows):
-                bands = mix(bands * np.uint64(31) + values[:, row::how.rows])
-            bands = (bands + np.arange(how.bands, dtype=np.uint64)).view(np.int64)
+                bands |= leading[:, row::how.rows] << np.uint64(row * how.bits())
             where = np.full(len(counts), -1)
             where[some] = np.arange(len(some))
             take = pa.array(where, mask=where < 0)
             made = [pa.array(node_ids(keys, places) if len(some) else np.zeros(0, np.int64)),
-                    pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * how.bands,
-                                             bands.ravel()),
-                    pa.array([row.tobytes() for row in (mix(values) & np.uint64(255)).astype(np.uint8)],
-                             pa.binary())]
+                    *map(pa.array, np.ascontiguousarray(bands.T).view(np.int64))]
             yield pa.RecordBatch.from_arrays(
                 [batch[field.name] for field in rest] + [pa.array(counts, pa.int64())]
                 + [column.take(take) for column in made],
-                [field.name for field in rest] + ["n_shingles", "node", "bands", "signature"])
+                [field.name for field in rest] + ["n_shingles", "node", *how.band_names()])
 
     kept = "".join(f"`{field.name}` {field.dataType.simpleString()}, " for field in rest)
-    return items.mapInArrow(run, f"{kept}n_shingles long, node long, bands array<long>, signature binary")
+    made = "".join(f", {name} long" for name in how.band_names())
+    return items.mapInArrow(run, f"{kept}n_shingles long, node long{made}")
 
 
 def _reach(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
@@ -161,8 +169,9 @@ def _alike(how: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in _whole_groups(batches):
             nodes = table["node"].to_numpy()
-            marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8) \
-                .reshape(len(nodes), -1)
+            bands = np.stack([table[name].to_numpy() for name in how.band_names()], 1)
+            marks = np.concatenate([(bands >> (row * how.bits())).astype(np.uint8)
+                                    for row in range(how.rows)], 1)
             sizes = np.diff(bounds)
             first = bounds[:-1][sizes == 2]
             near = (marks[first] == marks[first + 1]).sum(1) >= need
@@ -232,13 +241,14 @@ def link_similar(items: DataFrame, sketches: DataFrame, how: Similarity) -> Data
 
     ``items`` holds texts under ``key``; ``sketches`` is what ``sketch`` made of them, stored.
     """
+    # Rows of a node agree in all but their keys.
     nodes = (sketches.filter("node is not null").groupBy("node")
-             .agg(F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"),
-                  F.first("bands").alias("bands"), F.first("signature").alias("signature")))
-    banded = nodes.select("node", F.explode("bands").alias("band"))
+             .agg(*(F.min(name).alias(name) for name in ("key", "n_shingles", *how.band_names()))))
+    banded = nodes.select("node", F.explode(F.array(*(
+        F.xxhash64(F.lit(band), name) for band, name in enumerate(how.band_names())))).alias("band"))
     shared = _meet(banded, "band", None, how.group_nodes)
-    marked = shared.join(nodes.select("node", "signature"), "node") \
-        .select("group", "left", "right", "node", "signature")
+    marked = shared.join(nodes.select("node", *how.band_names()), "node") \
+        .select("group", "left", "right", "node", *how.band_names())
     alike = _sorted_groups(marked).mapInArrow(_alike(how), _LINKS).distinct()
     families = union_find(alike)
     members = families.union(families.select("root", "root").distinct())

@@ -202,22 +202,37 @@ def distinct(keys: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[fresh], kept[offsets]
 
 
+def _runs(values: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` values from every place on, made of the hashes of its halves. The last
+    ``size - 1`` places have none."""
+    if size == 1:
+        return values
+    half = size // 2
+    part = _runs(values, half)
+    keys = part * np.uint64(pow(_BASE, half, 1 << 64))
+    keys[:-half] += part[half:]
+    if size % 2:
+        keys *= np.uint64(_BASE)
+        keys[:-(size - 1)] += values[size - 1:]
+    return keys
+
+
 def character_shingles(texts: pa.Array | pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, offsets): every run of ``size`` characters of each text, repeated ones included.
     A shorter text has itself as its only shingle; an empty or null one has none."""
     lines = [text or "" for text in texts.to_pylist()]
-    points = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    # Padding lets the last text's runs reach past its end.
+    points = np.frombuffer(("".join(lines) + "\0" * size).encode("utf-32-le", "surrogatepass"),
+                           np.uint32).astype(np.uint64)
     counts = np.fromiter(map(len, lines), np.int64, len(lines))
-    ends = np.cumsum(counts)
-    keys = np.zeros(len(points), np.uint64)
-    room = np.repeat(ends, counts) - np.arange(len(points))  # characters left in the text
-    short = np.repeat(counts < size, counts)
-    for step in range(size):
-        keys *= np.uint64(_BASE)
-        more = max(len(points) - step, 0)
-        keys[:more] += np.where(room[:more] > step, points[step:], 0).astype(np.uint64) \
-            if short.any() else points[step:]
-    valid = room >= size
-    valid[(ends - counts)[(counts > 0) & (counts < size)]] = True
-    documents = np.repeat(np.arange(len(lines)), counts)[valid]
-    return mix(keys[valid]), np.searchsorted(documents, np.arange(len(lines) + 1))
+    starts = np.cumsum(counts) - counts
+    keys = _runs(points, size)
+    short = np.flatnonzero((counts > 0) & (counts < size))
+    for start, count in zip(starts[short].tolist(), counts[short].tolist()):
+        alone = np.zeros(size, np.uint64)
+        alone[:count] = points[start:start + count]
+        keys[start] = _runs(alone, size)[0]
+    made = np.where(counts < size, np.minimum(counts, 1), counts - size + 1)
+    offsets = np.concatenate([[0], np.cumsum(made)])
+    places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], made)
+    return mix(keys[places]), offsets
