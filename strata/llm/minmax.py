@@ -249,8 +249,8 @@ def link_similar(items: DataFrame, sketches: DataFrame, how: Similarity) -> Data
     shared = _meet(banded, "band", None, how.group_nodes)
     marked = shared.join(nodes.select("node", *how.band_names()), "node") \
         .select("group", "left", "right", "node", *how.band_names())
-    alike = _sorted_groups(marked).mapInArrow(_alike(how), _LINKS).distinct()
-    families = union_find(alike)
+    # Nothing refers to the links once they are checkpointed, so Spark can delete their shuffle files.
+    families = union_find(_sorted_groups(marked).mapInArrow(_alike(how), _LINKS).distinct())
     members = families.union(families.select("root", "root").distinct())
     keyed = _meet(members.join(nodes.select("node", "key", "n_shingles"), "node"), "root",
                   F.col("n_shingles"), how.group_shingles)
