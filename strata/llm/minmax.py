@@ -78,8 +78,8 @@ def signatures(keys: np.ndarray, offsets: np.ndarray, values: int) -> np.ndarray
 
 
 def node_ids(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One id for equal multisets of keys. Every set must have a key."""
-    return mix(np.add.reduceat(mix(keys), offsets[:-1]) + np.diff(offsets).astype(np.uint64)) \
+    """One id for equal multisets of keys, which must be well scrambled. Every set must have a key."""
+    return mix(np.add.reduceat(keys, offsets[:-1]) + np.diff(offsets).astype(np.uint64)) \
         .view(np.int64)
 
 
@@ -92,7 +92,7 @@ def sketch(items: DataFrame, how: Similarity, text: str = "text") -> DataFrame:
     rest = [field for field in items.schema if field.name != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, text):
+        for batch in small_batches(batches, text, 1 << 19):  # arrays stay near the processor
             keys, offsets = how.shingler(batch[text])
             counts = np.diff(offsets)
             some = np.flatnonzero(counts)
@@ -195,6 +195,12 @@ def _confirmed(how: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             pairs = []
             for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 places = offsets[low:high + 1] - offsets[low]
+                if high - low == 2:  # what both sets hold stands twice in a row
+                    both = np.sort(keys[offsets[low]:offsets[high]])
+                    shared = np.count_nonzero(both[1:] == both[:-1])
+                    if 100 * shared >= how.percent * (len(both) - shared):
+                        pairs.append(nodes[None, low:high])
+                    continue
                 known, local = np.unique(keys[offsets[low]:offsets[high]], return_inverse=True)
                 sizes, present = np.diff(places), np.zeros(len(known), np.int32)
 
