@@ -136,6 +136,13 @@ def test_archives_round_trip_from_any_range(spark, scratch):
     assert read_archives(write_archives(archive_pages(pages.limit(0)), scratch + "/none")).count() == 0
 
 
+def test_copies_with_blank_lines_are_dropped_whole(spark, small_dir):
+    text = "The first paragraph of a letter.\n\nIts second paragraph.\n \t\nAnd the last one, with a greeting."
+    docs = spark.createDataFrame([(1, text), (2, text), (3, text), (4, "\n\n")], "doc_id long, text string")
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, small_dir).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, text), (4, "\n\n")]
+
+
 def test_pipeline_keeps_clean_documents_and_takes_odd_rows(spark, small_dir, odd_docs, no_docs):
     for docs in (odd_docs.withColumn("lang", F.when(F.col("doc_id") == 1, "en")), no_docs):
         for _, stage in corpus_pipeline.STAGES[:-1]:
