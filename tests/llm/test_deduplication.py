@@ -80,7 +80,7 @@ def test_lines_keep_their_first_copy(spark, odd_docs, no_docs, odd_rows):
             (3, "shared by all of them hers\nab\nab"), (4, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in drop_repeated_lines(docs).collect()}
-    assert found == {1: (rows[0][1], 2, 0), 2: ("\nsecond own line", 3, 1), 3: ("ab\nab", 3, 1), 4: (None, 0, 0)}
+    assert found == {1: (rows[0][1], 2, 0), 2: ("\nsecond own line", 3, 1), 3: ("ab", 3, 2), 4: (None, 0, 0)}
     again = {r.doc_id: r.text for r in drop_repeated_lines(odd_docs).collect() if r.doc_id in (1, 2, 8)}
     assert again[1] == odd_rows[0][1] and again[2] == "" and again[8] == odd_rows[9][1]
     assert drop_repeated_lines(no_docs).count() == 0
