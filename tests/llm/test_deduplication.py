@@ -86,6 +86,14 @@ def test_lines_keep_their_first_copy(spark, odd_docs, no_docs, odd_rows):
     assert drop_repeated_lines(no_docs).count() == 0
 
 
+def test_lines_with_a_changed_letter_inside_are_similar(spark):
+    rows = [(1, "The committee will meet again on Thursday to vote on it."),
+            (2, "The committee will meet again in Thursday to vote on it."),
+            (3, "The committee will meet again next year to talk about it.")]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "", 3: rows[2][1]}
+
+
 def test_passages_match_brute_force(spark, odd_docs, no_docs, odd_rows):
     rng, shared = random.Random(3), [f"s{n}" for n in range(40)]
     rows = []
