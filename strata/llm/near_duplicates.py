@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.minmax import Similarity, link_similar, sketch
@@ -16,29 +16,41 @@ def word_similarity(words: int, percent: int = 80, **limits: int) -> Similarity:
     return Similarity(lambda texts: shingles(split_words(texts), words), percent, **limits)
 
 
-def near_duplicates(docs: DataFrame, how: Similarity) -> DataFrame:
-    """Group documents (``doc_id``, ``text``) that are linked, directly or through others.
+def _row_key() -> Column:
+    # Hashing skips nulls, so an id alone would look like a text alone.
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
 
-    Returns for every row its ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
-    ``doc_id`` of its component) and ``kept``, true for that document alone. A null or wordless
-    text has no shingles and is a component of its own. Rows that repeat a ``doc_id`` are judged
-    by their own texts. Null ids count as larger than all others, so a component of rows without an
-    id has a null ``component_id`` and keeps all of them.
+
+def _components(docs: DataFrame, how: Similarity) -> DataFrame:
+    """Every row's ``doc_id``, ``key`` (of its id and text), ``row`` number and ``n_shingles``, and
+    ``first``: the same of the row that its component keeps.
+
+    That is the row with the smallest ``doc_id``; rows without an id come last. Texts without
+    shingles are only grouped with rows that repeat both id and text.
     """
     spark = docs.sparkSession
-    items = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
+    items = docs.select("doc_id", _row_key().alias("key"), "text")
     stored = fresh_work_dir(spark, "sketches")
-    sketch(items, how).write.parquet(stored)
+    sketch(items.withColumn("row", F.monotonically_increasing_id()), how).write.parquet(stored)
     sketches = spark.read.parquet(stored)
     roots = link_similar(items, sketches, how)
-    placed = (sketches.select("doc_id", "n_shingles", "node").join(roots, "node", "left")
-              .select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component")))
-    least = placed.filter("component is not null").groupBy("component") \
-        .agg(F.min("doc_id").alias("_least"))
-    component = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("_least"))
-    return (placed.join(least, "component", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    placed = (sketches.select("doc_id", "key", "row", "n_shingles", "node").join(roots, "node", "left")
+              .withColumn("component", F.coalesce("root", "node", "key")).drop("node", "root"))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", "row")
+    return placed.join(placed.groupBy("component").agg(F.min(place).alias("first")), "component")
+
+
+def near_duplicates(docs: DataFrame, how: Similarity) -> DataFrame:
+    """Group documents (``doc_id``, ``text``) that are linked, directly or through others.
+
+    Returns for every row its ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
+    ``doc_id`` of its component) and ``kept``, true for exactly one row of each component. A null or
+    wordless text has no shingles and is a component of its own. Rows that repeat a ``doc_id`` are
+    judged by their own texts. Null ids count as larger than all others, so only a component of rows
+    without an id has a null ``component_id``.
+    """
+    return _components(docs, how).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"),
+                                         (F.col("row") == F.col("first.row")).alias("kept"))
 
 
 def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,10 +60,11 @@ def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest ``doc_id``.
+    """Keep exactly one row of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    All columns stay as they are. Repeated rows of the kept document are kept.
+    All columns stay as they are. Of rows that repeat both ``doc_id`` and text, any one is kept.
     """
-    groups = near_duplicates(docs, word_similarity(words))
-    dropped = groups.filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    dropped = (_components(docs, word_similarity(words)).filter("key != first.key")
+               .select(F.col("key").alias("_row_key")).distinct())
+    return (docs.withColumn("_row_key", _row_key()).dropDuplicates(["_row_key"])
+            .join(dropped, "_row_key", "left_anti").drop("_row_key"))

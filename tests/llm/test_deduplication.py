@@ -75,6 +75,18 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs, odd_rows):
     assert drop_near_duplicates(odd_docs).columns and drop_near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    a, b, c = (" ".join(f"{letter}{n}" for n in range(30)) for letter in "abc")
+    rows = [(1, a), (1, a), (2, a + " end"), (2, b), (None, a), (None, c), (None, c), (None, c + " end"), (3, None),
+            (3, None), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(docs).collect()]
+    assert len(kept) == 6 and {*kept} - {(None, c), (None, c + " end")} == {(1, a), (2, b), (3, None), (4, None), (5, "")}
+    found = near_duplicates(docs, word_similarity(5)).collect()
+    assert len(found) == len(rows)
+    assert sorted(r.component_id or 0 for r in found if r.kept) == [0, 1, 2, 3, 4, 5]
+
+
 def test_lines_keep_their_first_copy(spark, odd_docs, no_docs, odd_rows):
     rows = [(1, "a first line of text\nshared by all of them here"), (2, "shared by all of them here\n\nsecond own line"),
             (3, "shared by all of them hers\nab\nab"), (4, None)]
