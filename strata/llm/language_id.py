@@ -87,14 +87,8 @@ class LanguageModel:
         return np.where(candidates | ~candidates.any(1, keepdims=True), out, out.min(1, keepdims=True) - 50)
 
 
-def train(docs: DataFrame, max_documents: int = 20_000) -> LanguageModel:
-    """Learn the languages of labelled documents (``doc_id``, ``text``, ``lang``).
-
-    If there are more than ``max_documents``, about that many are taken, chosen by a hash of their id.
-    """
-    labelled = docs.filter("lang is not null")
-    share = max_documents / max(labelled.select("lang").count(), 1)
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1_000_000)) < share * 1_000_000
+def train(docs: DataFrame) -> LanguageModel:
+    """Learn the languages of all labelled documents (``text``, ``lang``), however rare they are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -110,7 +104,7 @@ def train(docs: DataFrame, max_documents: int = 20_000) -> LanguageModel:
                                               pa.array(own[some])], ["lang", "feature", "n"])
 
     # At most FEATURES rows, and one for each script, per language.
-    rows = (labelled.filter(chosen).select("text", "lang")
+    rows = (docs.filter("lang is not null").select("text", "lang")
             .mapInArrow(run, "lang string, feature long, n long")
             .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow())
     languages = sorted(rows["lang"].unique().to_pylist())

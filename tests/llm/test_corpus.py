@@ -85,6 +85,12 @@ def test_languages_of_whole_and_mixed_texts(spark, odd_docs, no_docs, small_dir,
     assert {r.lang_pred for r in identify(odd_docs, train(odd_docs)).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    lang = F.when(F.col("id") < 40, F.concat(F.lit("rare"), "id")).otherwise("common")
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), lang.alias("lang"))
+    assert set(train(docs).languages) == {"common", *(f"rare{n}" for n in range(40))}
+
+
 def test_viterbi_finds_the_best_path():
     rng = np.random.default_rng(0)
     offsets = np.concatenate([[0], np.cumsum(rng.integers(1, 30, 40))])
