@@ -5,9 +5,9 @@ of a word narrows the languages down to those written in it. The most likely seq
 of languages is then found by Viterbi search, in which a change of language costs a fixed penalty. So a
 foreign name does not end a span, but a foreign sentence does.
 
-Most texts are in one language. If no stretch of a text gains more than the penalty
-from any other language, no change can pay off, and the search is skipped without changing
-the result.
+Most texts are in one language. Two neighbouring stretches in other languages share a change, so each
+must gain more than half the penalty to pay for it. If no stretch of a text does, the search is skipped
+without changing the result.
 """
 
 from __future__ import annotations
@@ -136,7 +136,7 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarr
     counts = np.diff(offsets)
     best = np.argmax(np.add.reduceat(scores, offsets[:-1]), 1)
     path = np.repeat(best, counts)
-    mixed = np.flatnonzero(_gains(scores, offsets, best) > penalty)
+    mixed = np.flatnonzero(_gains(scores, offsets, best) > penalty / 2)
     mixed = mixed[np.argsort(-counts[mixed], kind="stable")]
     if not len(mixed):
         return path

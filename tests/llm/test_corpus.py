@@ -102,6 +102,8 @@ def test_viterbi_finds_the_best_path():
             value = np.maximum(value, value.max() - 1.5) + own
         mine = scores[np.arange(low, high), path[low:high]].sum() - 1.5 * np.count_nonzero(np.diff(path[low:high]))
         assert mine == pytest.approx(value.max())
+    # The third language has the best sum, but the first and then the second score 10 more.
+    assert viterbi(np.array([[15.0, -40, 0], [-40, 15, 0]]), np.array([0, 2]), 20).tolist() == [0, 1]
 
 
 def test_neighbours_against_brute_force(spark):
