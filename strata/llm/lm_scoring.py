@@ -23,7 +23,7 @@ from strata.llm.words import mix, split_words
 from strata.sources.landing import table_path
 
 # How often a key occurs in the training documents, and in those set aside among them.
-COUNTS = np.dtype([("all", np.uint32), ("aside", np.uint32)])
+COUNTS = np.dtype([("all", np.int64), ("aside", np.int64)])
 _END = np.uint64(0x5DEECE66D1234567)
 _ONE = np.uint64(1)
 # Frequencies of a context from 1 on, by doubling; the last range is open.
@@ -55,7 +55,7 @@ class _Block:
         """How often each token, its context, and both together occur in training; with ``aside``,
         without the documents set aside."""
         known = self.questions.read(answered, COUNTS)
-        count = known["all"].astype(np.int64) - (known["aside"] if aside else 0)
+        count = known["all"] - (known["aside"] if aside else 0)
         single, pair = count[self.questions.at].reshape(2, -1)
         # A token's context is the one before it; a block starts after an end, like every document.
         return single, np.concatenate([single[-1:], single[:-1]]), pair
@@ -69,8 +69,7 @@ def _totals(keys: np.ndarray, facts: np.ndarray) -> tuple[np.ndarray, list[int]]
     for name in COUNTS.names:
         totals[name] = np.bincount(at, weights=facts[name], minlength=len(known))
     words = totals[known & _ONE > 0]
-    return totals[at], [int(np.sum(words["all"] > 0)), int(words["all"].sum(dtype=np.int64)),
-                        int(words["aside"].sum(dtype=np.int64))]
+    return totals[at], [int(np.sum(words["all"] > 0)), int(words["all"].sum()), int(words["aside"].sum())]
 
 
 def _ranges(context: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from strata.llm.language_id import identify, train, viterbi
-from strata.llm.lm_scoring import score_texts
+from strata.llm.lm_scoring import COUNTS, _totals, score_texts
 from strata.llm.packing import pack
 from strata.llm.sharding import assign_shard, number_slots
 from strata.llm.vector_search import nearest
@@ -55,6 +55,12 @@ def test_scores_match_counts_and_the_model_predicts_better(spark, odd_docs, no_d
     assert score_texts(odd_docs, F.lit(False), F.lit(False)).filter("train_tokens = 0").count() == len(odd_rows)
 
 
+def test_counts_of_very_frequent_tokens_are_exact():
+    keys, facts = np.array([3, 3], np.uint64), np.array([(3_000_000_000, 5), (3_000_000_000, 6)], COUNTS)
+    answers, totals = _totals(keys, facts)
+    assert answers["all"].tolist() == [6_000_000_000] * 2 and totals == [1, 6_000_000_000, 11]
+
+
 def test_packing_round_trip(odd_docs, no_docs, odd_rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = sorted(pack(odd_docs, path, length=100).collect(), key=lambda r: (r.sequence_id, r.offset))
