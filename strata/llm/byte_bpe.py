@@ -27,10 +27,10 @@ from strata.llm.packing import PIECES
 from strata.llm.words import small_batches
 from strata.sources.landing import table_path
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 # A fold's work grows with the square of a word's length. Longer words are merged with a heap.
 FOLDED_BYTES = 128
-_BUCKETS, _PAIR, _PLACES = 65_521, 1 << 20, 1 << 8
+_BUCKETS = 65_537  # a prime number
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -44,42 +44,46 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _bucket(left: Column | int, right: Column | int) -> Column | int:
+    """Where a pair of tokens is filed. The bucket and the right token tell the left one."""
+    return (left * 31 + right) % _BUCKETS
+
+
 def _merge_map(ranks: dict[bytes, int], row: Column) -> Column:
-    """The token that each two neighbouring tokens make: an array of small maps by the remainder of the
-    pair's number, since Spark searches a map from its start.
+    """The token that each two neighbouring tokens make: an array of small maps from the right one, since
+    Spark searches a map from its start.
 
     The literal is text, which tasks load quickly, and is read once for each ``row`` (a column without nulls).
     """
+    if max(ranks.values()) >= _BUCKETS:
+        raise ValueError(f"ranks must be below {_BUCKETS}")
     buckets: list[tuple[list[int], list[int]]] = [([], []) for _ in range(_BUCKETS)]
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
             left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
             if left is not None and right is not None:
-                pair = left * _PAIR + right
-                buckets[pair % _BUCKETS][0].append(pair)
-                buckets[pair % _BUCKETS][1].append(rank)
-    literal = json.dumps([{"pairs": pairs, "tokens": tokens} for pairs, tokens in buckets], separators=(",", ":"))
-    known = F.from_json(F.when(row.isNotNull(), F.lit(literal)),
-                        "array<struct<pairs: array<long>, tokens: array<long>>>")
-    return F.transform(known, lambda bucket: F.map_from_arrays(bucket["pairs"], bucket["tokens"]))
+                rights, made = buckets[_bucket(left, right)]
+                rights.append(right)
+                made.append(rank)
+    literal = json.dumps([{"rights": rights, "made": made} for rights, made in buckets], separators=(",", ":"))
+    known = F.from_json(F.when(row.isNotNull(), F.lit(literal)), "array<struct<rights: array<int>, made: array<int>>>")
+    return F.transform(known, lambda bucket: F.map_from_arrays(bucket["rights"], bucket["made"]))
 
 
 def merge_word(tokens: Column, merges: Column) -> Column:
     """The ids of a word given as the ids of its single bytes."""
+    rest = F.lit(FOLDED_BYTES)
 
     def merge(parts: Column, _: Column) -> Column:
-        def offer(left: Column, at: Column) -> Column:
-            pair = left * _PAIR + F.get(parts, at + 1)
-            return F.try_element_at(F.get(merges, (pair % _BUCKETS).cast("int")), pair) * _PLACES + at
-
-        def join(best: Column) -> Column:
-            at = (best % _PLACES).cast("int")
-            return F.when(best.isNull(), parts).otherwise(F.concat(
-                F.slice(parts, F.lit(1), at), F.array(F.floor(best / _PLACES)), F.slice(parts, at + 3, F.lit(_PLACES))))
+        def join(made: Column) -> Column:
+            return _bound(F.array_position(made, F.array_min(made)).cast("int"), lambda at: F.when(
+                at.isNull(), parts).otherwise(F.concat(F.slice(parts, F.lit(1), at - 1), F.array(F.array_min(made)),
+                                                       F.slice(parts, at + 2, rest))))
 
-        return _bound(F.array_min(F.transform(parts, offer)), join)
+        return _bound(F.zip_with(parts, F.slice(parts, F.lit(2), rest), lambda left, right: F.try_element_at(
+            F.get(merges, _bucket(left, right)), right)), join)
 
-    return F.aggregate(F.slice(tokens, F.lit(2), F.lit(_PLACES)), tokens, merge)
+    return F.aggregate(F.slice(tokens, F.lit(2), rest), tokens, merge)
 
 
 def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
@@ -119,7 +123,7 @@ def _word_blocks(tokenizer: str, block_bytes: int) -> Callable[[Iterator[pa.Reco
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, ranks = regex.compile(PIECES).findall, load_ranks(tokenizer)
-        letters = np.array([ranks[bytes([value])] for value in range(256)], np.int64)
+        letters = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
 
         def start(word: bytes) -> list[int]:
             """A word as the tokens from which its merges go on."""
@@ -139,7 +143,7 @@ def _word_blocks(tokenizer: str, block_bytes: int) -> Callable[[Iterator[pa.Reco
             places = pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(docs)))
             both = pa.StructArray.from_arrays([batch["doc_id"], places], ["doc_id", "places"])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([[start(word.encode()) for word in numbers]], pa.list_(pa.list_(pa.int64()))),
+                [pa.array([[start(word.encode()) for word in numbers]], pa.list_(pa.list_(pa.int32()))),
                  pa.ListArray.from_arrays(pa.array([0, len(both)], pa.int32()), both)], ["words", "docs"])
 
     return run
@@ -155,7 +159,7 @@ def encode(docs: DataFrame, tokenizer: str, block_bytes: int = BLOCK_BYTES) -> D
     kind = docs.schema["doc_id"].dataType.simpleString()
     blocks = docs.select("doc_id", "text").mapInArrow(
         _word_blocks(tokenizer, block_bytes),
-        f"words array<array<long>>, docs array<struct<doc_id: {kind}, places: array<int>>>")
+        f"words array<array<int>>, docs array<struct<doc_id: {kind}, places: array<int>>>")
     # A long word's merges are done.
     coded = _bound(_merge_map(load_ranks(tokenizer), F.col("words")), lambda merges: F.transform("words", lambda word: F.when(
         F.size(word).between(2, FOLDED_BYTES), merge_word(word, merges)).otherwise(word)))
