@@ -80,5 +80,5 @@ ORDER_RANGE = "order_range"
 
 
 def with_order_range(lines: DataFrame) -> DataFrame:
-    """Add the range of order numbers that each line is stored under."""
-    return lines.withColumn(ORDER_RANGE, F.floor(F.col("order_id") / ORDERS_PER_RANGE))
+    """Add the range of order numbers that each line is stored under; -1 without a number."""
+    return lines.withColumn(ORDER_RANGE, F.coalesce(F.floor(F.col("order_id") / ORDERS_PER_RANGE), F.lit(-1)))

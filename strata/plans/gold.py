@@ -32,7 +32,7 @@ from strata.operators.dedup import (CUSTOMER_KEY, LINE_KEY, ORDER_RANGE, PRODUCT
 from strata.operators.keys import assign_surrogate_keys, max_key, max_key_frame
 from strata.operators.merge import upsert
 from strata.plans import sql_fragments as q
-from strata.plans.silver import clean_customers, clean_orders, clean_products
+from strata.plans.silver import SilverTables, clean_customers, clean_orders, clean_products
 from strata.session import checkpoint_root, configure, fresh_work_dir
 from strata.sources.landing import CUSTOMERS, PRODUCTS, Sources
 from strata.sources.store import TableStore
@@ -42,6 +42,8 @@ DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS = "dim_customer", "dim_product", "fact_or
 CUSTOMER_SURROGATE = "DimCustomerKey"
 # Columns whose change opens a new product version.
 PRODUCT_TRACKED = ["product_name", "category", "brand", "price", "discount_price"]
+# When the first two monthly loads ended.
+FIRST_LOADS = dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
 
 
 @dataclass
@@ -77,10 +79,14 @@ def quarantine_null_keys(store: TableStore, df: DataFrame, key: str, dataset: st
 
 
 class GoldLoader:
-    """Runs dimension and fact loads against one table store."""
+    """Runs dimension and fact loads against one table store.
 
-    def __init__(self, spark: SparkSession, store: TableStore, publish: bool = True):
+    The loads take rows as landed and clean them. With ``from_silver`` they take rows of the silver tables.
+    """
+
+    def __init__(self, spark: SparkSession, store: TableStore, publish: bool = True, from_silver: bool = False):
         self.spark = configure(spark)
+        self.from_silver = from_silver
         self.store = store
         self.publish = publish
         self.discount_fn = register_discount_function(spark)
@@ -101,22 +107,22 @@ class GoldLoader:
         self._pending_quarantine[dataset] = (df, key)
         return df.filter(F.col(key).isNotNull())
 
-    def load_customers(self, bronze_customers: DataFrame, batch_ts) -> DataFrame:
-        kept = self._quarantine(bronze_customers, "customer_id", CUSTOMERS)
-        source = customer_source(kept)
+    def load_customers(self, customers: DataFrame, batch_ts) -> DataFrame:
+        kept = self._quarantine(customers, "customer_id", CUSTOMERS)
+        source = latest_customers(kept).drop("first_name", "last_name") if self.from_silver else customer_source(kept)
         dim = scd.scd1_merge(self.store.read(DIM_CUSTOMER), source, CUSTOMER_KEY,
                              CUSTOMER_SURROGATE, batch_ts)
         return self.store.commit(dim, DIM_CUSTOMER)
 
-    def load_products(self, bronze_products: DataFrame, batch_ts) -> DataFrame:
-        silver = clean_products(bronze_products, self.discount_fn)
+    def load_products(self, products: DataFrame, batch_ts) -> DataFrame:
+        silver = products if self.from_silver else clean_products(products, self.discount_fn)
         kept = self._quarantine(silver, "product_id", PRODUCTS)
         source = product_source(kept)
         dim = scd.scd2_merge(self.store.read(DIM_PRODUCT), source, PRODUCT_KEY,
                              PRODUCT_TRACKED, batch_ts)
         return self.store.commit(dim, DIM_PRODUCT)
 
-    def load_fact(self, bronze_lines_batch: DataFrame) -> DataFrame:
+    def load_fact(self, lines_batch: DataFrame) -> DataFrame:
         """Merge a batch of landed order rows into the fact, which is stored by order range.
 
         The merge rewrites the ranges of the batch, and those with lines whose missing dimension keys
@@ -126,7 +132,8 @@ class GoldLoader:
         if dim_c is None or dim_p is None:
             raise RuntimeError("load the dimensions before the fact")
         checkpoint_root(self.spark)
-        batch = with_order_range(clean_orders(current_lines(bronze_lines_batch))).checkpoint(eager=True)
+        current = current_lines(lines_batch)
+        batch = with_order_range(current if self.from_silver else clean_orders(current)).checkpoint(eager=True)
         stored = self.store.read(FACT_ORDERS)
 
         def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
@@ -167,16 +174,16 @@ def month_cutoffs(df: DataFrame, col: str = "delivered_at", limit: int | None =
     return cuts[:limit] if limit else cuts
 
 
-def run_monthly_loads(spark: SparkSession, sources: Sources, store: TableStore,
+def run_monthly_loads(spark: SparkSession, sources: Sources | SilverTables, store: TableStore,
                       cutoffs: list[dt.datetime], customers: bool = True, products: bool = True,
-                      fact: bool = True) -> LoadResult:
+                      fact: bool = True, from_silver: bool = False) -> LoadResult:
     """Replay loads at each cut-off: rows landed before it, ``batch_ts`` equal to it.
 
     Dimensions read everything landed so far; the fact merges only the order
     rows landed since the previous cut-off, which gives the same fact as
-    merging the whole snapshot each time.
+    merging the whole snapshot each time. With ``from_silver``, ``sources`` are silver tables.
     """
-    loader = GoldLoader(spark, store, publish=False)
+    loader = GoldLoader(spark, store, publish=False, from_silver=from_silver)
     result = LoadResult(batch_ts=None)
     prev = None
     for cut in cutoffs:
@@ -265,7 +272,7 @@ def new_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys the second load issues to customers first landed in the second month."""
     configure(spark)
     sources = Sources(spark, source_dir)
-    first, second = month_cutoffs(sources.customers, limit=2)
+    first, second = FIRST_LOADS
     store = _gold_store(spark)
     loader = GoldLoader(spark, store)
     dim = loader.load_customers(sources.customers.filter(F.col("delivered_at") < _ntz(first)),
@@ -292,7 +299,7 @@ def changed_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products whose latest row to the second month differs from the first load's active version."""
     configure(spark)
     sources = Sources(spark, source_dir)
-    first, second = month_cutoffs(sources.products, limit=2)
+    first, second = FIRST_LOADS
     loader = GoldLoader(spark, _gold_store(spark))
     dim = loader.load_products(_products_until(sources, first), first)
     incoming = product_source(clean_products(_products_until(sources, second), loader.discount_fn))
@@ -304,7 +311,7 @@ def close_changed_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first product load with changed active versions closed at the second cut-off."""
     configure(spark)
     sources = Sources(spark, source_dir)
-    first, second = month_cutoffs(sources.products, limit=2)
+    first, second = FIRST_LOADS
     loader = GoldLoader(spark, _gold_store(spark))
     dim = loader.load_products(_products_until(sources, first), first)
     incoming = product_source(clean_products(_products_until(sources, second), loader.discount_fn))

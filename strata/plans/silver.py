@@ -47,13 +47,45 @@ def clean_regions(regions: DataFrame) -> DataFrame:
     return regions.drop(RESCUE)
 
 
+class SilverTables:
+    """The silver tables, read by their names."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def _named(self, name: str) -> DataFrame:
+        return self.spark.table(f"{SILVER_DATABASE}.{name}")
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._named("customers")
+
+    @property
+    def products(self) -> DataFrame:
+        return self._named("products")
+
+    @property
+    def order_lines(self) -> DataFrame:
+        return self._named("orders")
+
+    @property
+    def regions(self) -> DataFrame:
+        return self._named("regions")
+
+
 def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
     return store or TableStore(spark, fresh_work_dir(spark, "silver"), SILVER_DATABASE)
 
 
-def build_silver_customers(spark: SparkSession, bronze: DataFrame,
-                           store: TableStore | None = None) -> DataFrame:
-    return _store(spark, store).overwrite(clean_customers(bronze), "customers")
+def build_silver_customers(spark: SparkSession, bronze: DataFrame, store: TableStore | None = None,
+                           name_parts: bool = False) -> DataFrame:
+    """With ``name_parts`` the snapshot also keeps first and last names, which tell apart deliveries that agree
+    in all else; the customer dimension needs them to pick the latest."""
+    cleaned = clean_customers(bronze)
+    if name_parts:
+        cleaned = clean_customers(bronze.withColumns({"_first": F.col("first_name"), "_last": F.col("last_name")})) \
+            .withColumnsRenamed({"_first": "first_name", "_last": "last_name"})
+    return _store(spark, store).overwrite(cleaned, "customers")
 
 
 def build_silver_orders(spark: SparkSession, bronze: DataFrame,

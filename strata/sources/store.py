@@ -3,17 +3,21 @@
 Silver snapshots are rebuilt in full and overwritten in place. Tables that are merged from their own
 content are written in one of two ways. A dimension goes to a new folder of its own, and the
 catalog's table then moves there. A fact is a partitioned table, of which a load rewrites only
-the partitions it touches. If a write fails, the table stays as it was and the load can be repeated.
+the partitions it touches: they go to new folders too, and the catalog's partitions then move
+there. Files that a table refers to are never replaced. If a write fails or its job is lost, the
+table stays as it was and the load can be repeated. Folders that nothing refers to any more
+are left to the storage's own clean-up.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def register_table(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> None:
@@ -33,28 +37,55 @@ def register_table(spark: SparkSession, table: str, path: str, fmt: str = "parqu
     spark.sql(f"REFRESH TABLE {table}")
 
 
-def register_partitions(spark: SparkSession, table: str, path: str, new: bool) -> None:
-    """Name a partitioned dataset as a catalog table, and list its partitions there.
+def create_partitioned_table(spark: SparkSession, table: str, path: str, schema: StructType, partition: str) -> None:
+    """Name a table of the given columns that has no partitions yet.
 
-    A ``new`` table takes the place of one that pointed elsewhere, whose files stay as they are.
+    It takes the place of one that pointed elsewhere, whose files stay as they are.
     """
-    if new and spark.catalog.tableExists(table):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+    if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and manages its own files")
         spark.sql(f"DROP TABLE {table}")
-    register_table(spark, table, path)
-    spark.catalog.recoverPartitions(table)
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({partition}) LOCATION '{path}'")
+
+
+def publish_partitions(spark: SparkSession, table: str, folder: str, partition: str, values: Sequence) -> None:
+    """Move the named partitions of a table to the subfolders that a partitioned write left in ``folder``."""
+    for value in values:
+        own = f"PARTITION ({partition} = '{value}')"
+        place = f"LOCATION '{folder}/{partition}={value}'"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {own} {place}")
+        spark.sql(f"ALTER TABLE {table} {own} SET {place}")
+    spark.sql(f"REFRESH TABLE {table}")
 
 
-def save_managed_table(df: DataFrame, table: str, mode: str = "overwrite") -> DataFrame:
-    """Create or replace (or append to) a table whose files the catalog manages."""
+def save_managed_table(df: DataFrame, table: str, mode: str = "overwrite", folder: str | None = None) -> DataFrame:
+    """Create or replace (or append to) a table whose files the catalog manages.
+
+    ``folder`` is where the table's database keeps its files, if the database is new.
+    """
     spark = df.sparkSession
     if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+        place = f" LOCATION '{folder}'" if folder else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}{place}")
     df.write.mode(mode).format("parquet").saveAsTable(table)
     return spark.table(table)
 
 
+def create_external_table(df: DataFrame, table: str, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and name it as a new table. Fails, and changes nothing, if a table has that
+    name or the path exists."""
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+    if spark.catalog.tableExists(table):
+        raise ValueError(f"{table} exists already")
+    df.write.mode("errorifexists").parquet(path)
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    return spark.table(table)
+
+
 class TableStore:
     """Tables under ``root``, registered in ``database``."""
 
@@ -98,7 +129,12 @@ class TableStore:
     def read(self, name: str) -> DataFrame | None:
         """The table ``name``, or None before its first load."""
         found = self.location(name)
-        return None if found is None else self.spark.read.parquet(found)
+        if found is None:
+            return None
+        table = self.table_name(name)
+        # The catalog knows where each partition lies; other tables are bound to their present files.
+        parted = any(column.isPartition for column in self.spark.catalog.listColumns(table))
+        return self.spark.table(table) if parted else self.spark.read.parquet(found)
 
     def commit(self, df: DataFrame, name: str) -> DataFrame:
         """Make ``df`` the new content of the table ``name``, from which it may be read."""
@@ -113,15 +149,18 @@ class TableStore:
 
         ``merge(stored, batch)`` gives the new content of those partitions, and never leaves one empty;
         ``stored`` is None for a new table. ``also`` names more partitions to merge. One
-        value for each touched partition reaches the driver.
+        value for each touched partition reaches the driver; it is never null.
+
+        The partitions move to their new files one after another. If that is cut short, some hold the batch and
+        the others don't yet; none loses a row, and repeating the merge completes it.
         """
-        stored = self.read(name)
-        if stored is not None:
-            touched = batch.select(partition)
-            touched = touched if also is None else touched.union(also.select(partition))
-            values = [row[0] for row in touched.distinct().collect()]
-            stored = stored.filter(F.col(partition).isin(values))
-        (merge(stored, batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition).parquet(self.path(name)))
-        register_partitions(self.spark, self.table_name(name), self.path(name), new=stored is None)
+        stored, touched = self.read(name), batch.select(partition)
+        touched = touched if also is None else touched.union(also.select(partition))
+        values = [row[0] for row in touched.distinct().collect()]
+        folder = f"{self.path(name)}/{uuid.uuid4().hex}"
+        merged = merge(None if stored is None else stored.filter(F.col(partition).isin(values)), batch)
+        merged.write.partitionBy(partition).parquet(folder)
+        if stored is None:
+            create_partitioned_table(self.spark, self.table_name(name), self.path(name), merged.schema, partition)
+        publish_partitions(self.spark, self.table_name(name), folder, partition, values)
         return self.read(name)

@@ -210,6 +210,27 @@ def test_partition_merge_rewrites_only_touched_partitions(spark, scratch):
     assert spark.table("law_parts.f").count() == 4
 
 
+def test_a_merge_lost_before_publishing_leaves_the_table_whole(spark, scratch, monkeypatch):
+    from strata.sources import store as module
+    store, schema = TableStore(spark, scratch, "law_lost"), "id long, amount double, part int"
+
+    def merge(old, new):
+        return new if old is None else old.join(new, "id", "left_anti").unionByName(new)
+
+    def lost(*args):
+        raise RuntimeError("lost")
+
+    store.merge_partitions(spark.createDataFrame([(1, 1.0, 1), (2, 2.0, 2)], schema), "f", "part", merge)
+    batch = spark.createDataFrame([(2, 20.0, 2), (3, 3.0, 2)], schema)
+    with monkeypatch.context() as patched:
+        patched.setattr(module, "publish_partitions", lost)
+        with pytest.raises(RuntimeError, match="lost"):
+            store.merge_partitions(batch, "f", "part", merge)
+    assert _rows(store.read("f")) == [(1, 1.0, 1), (2, 2.0, 2)]
+    for _ in range(2):
+        assert _rows(store.merge_partitions(batch, "f", "part", merge)) == [(1, 1.0, 1), (2, 20.0, 2), (3, 3.0, 2)]
+
+
 def test_late_and_moved_lines_are_counted(spark, scratch):
     """Made-up lines: a copy and an old line land days late, and a correction empties its order day."""
     from strata.streaming import tables
@@ -241,6 +262,13 @@ def test_empty_dimension_has_key_zero_and_emails_lose_white_space(spark, small_d
     assert row[0] == "a@b.c"
 
 
+def test_loads_of_an_empty_landing_area(spark, small_dir, scratch):
+    for name in ("customers", "products"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (gold.new_customer_keys, gold.changed_products, gold.close_changed_versions):
+        assert job(spark, scratch).count() == 0
+
+
 def test_quarantine_splits_rows_without_loss(spark, data_root, scratch):
     from strata.plans.reports import quarantine
     odd = Sources(spark, f"{data_root}/odd")
