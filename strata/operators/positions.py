@@ -90,3 +90,46 @@ def ordered_positions(df: DataFrame, order: Sequence[Column], partition: Sequenc
     if value:
         out = out.withColumn(running_col or f"running_{value}", F.col("_off_v") + F.col("_rv"))
     return out.drop(SALT, BUCKET, "_rn", "_rv", "_off_n", "_off_v")
+
+
+def _before(partition: Sequence[str]) -> Window:
+    """All earlier buckets of a partition value."""
+    return Window.partitionBy(*partition).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def running_totals(df: DataFrame, order: Sequence[Column], partition: Sequence[str], values: Sequence[str],
+                   buckets: int | None = None) -> DataFrame:
+    """Replace each of ``values`` by its sum over all rows of the partition up to and including this one.
+
+    Nulls count as 0. Sums of decimals are exact, so the difference of two totals is too.
+    """
+    partition = list(partition)
+    ranged = range_buckets(df, order, partition, buckets)
+    own = Window.partitionBy(BUCKET, *partition).orderBy(*order, F.col(SALT)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    held = ranged.groupBy(BUCKET, *partition).agg(*(F.sum(name).alias(name) for name in values))
+    earlier = held.select(BUCKET, *partition, *(
+        F.coalesce(F.sum(name).over(_before(partition)), F.lit(0)).alias(f"_{name}") for name in values))
+    local = ranged.withColumns({name: F.coalesce(F.sum(name).over(own), F.lit(0)) for name in values})
+    joined = _null_safe_join(local, earlier, [BUCKET, *partition])
+    return joined.withColumns({name: F.col(name) + F.col(f"_{name}") for name in values}).select(*df.columns)
+
+
+def carry_forward(df: DataFrame, time: str, partition: Sequence[str], value: str, buckets: int | None = None) -> DataFrame:
+    """Replace a missing ``value`` by the one of the latest row of the partition with ``time`` not after this row's.
+
+    A value that can itself be null is given as a struct. Only one value for each bucket and
+    partition value moves between buckets, so a partition of any size is spread over many tasks.
+    """
+    partition = list(partition)
+    # Rows with a value come before others of the same time.
+    order = [F.col(time).asc_nulls_first(), F.col(value).isNull()]
+    ranged = range_buckets(df, order, partition, buckets)
+    own = Window.partitionBy(BUCKET, *partition).orderBy(*order, F.col(SALT)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    held = ranged.groupBy(BUCKET, *partition).agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.col(time))).alias("_last"))
+    earlier = held.select(BUCKET, *partition, F.last("_last", ignorenulls=True).over(_before(partition)).alias("_earlier"))
+    local = ranged.withColumn("_own", F.last(value, ignorenulls=True).over(own))
+    return (_null_safe_join(local, earlier, [BUCKET, *partition])
+            .withColumn(value, F.coalesce("_own", "_earlier")).select(*df.columns))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -234,6 +234,47 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str, schema: StructTyp
     return store.commit(daily_revenue(lines), "daily_revenue")
 
 
+FILE_KEY = [*LINE_KEY, "delivered_at", "delivery_file"]
+
+
+def line_amounts(known: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Each line's amount in each file that holds it, with the amount in the file before.
+
+    A file that lands late takes its place between two earlier ones, whose amounts are compared anew.
+    """
+    rows = batch.select(*FILE_KEY, "total_amount")
+    if known is not None:
+        rows = rows.unionByName(known.select(*FILE_KEY, F.col("new_amount").alias("total_amount")))
+    amounts = rows.groupBy(*FILE_KEY).agg(F.max("total_amount").alias("new_amount"))
+    before = Window.partitionBy(*LINE_KEY).orderBy("delivered_at", "delivery_file")
+    return amounts.withColumns({
+        "old_amount": F.lag("new_amount").over(before),
+        "corrected": F.lag(F.lit(True)).over(before).isNotNull()
+        & ~F.lag("new_amount").over(before).eqNullSafe(F.col("new_amount"))})
+
+
+def stream_amount_corrections(spark: SparkSession, source_dir: str, schema: StructType, store: TableStore,
+                              checkpoint_dir: str, name: str = "line_amounts",
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """A ledger entry for each delivery that changes the amount of an order line.
+
+    Each micro-batch is merged into the ranges of order numbers it touches. The entries follow from the
+    files that hold a line alone, so neither their grouping into batches nor a batch delivered
+    twice makes a difference.
+    """
+    configure(spark)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        checkpoint_root(spark)
+        store.merge_partitions(
+            with_order_range(batch.select(*FILE_KEY, "total_amount")).checkpoint(), name, ORDER_RANGE,
+            lambda known, new: with_order_range(line_amounts(known, new)))
+
+    _drain(file_stream(spark, source_dir, schema, max_files_per_trigger).writeStream
+           .option("checkpointLocation", checkpoint_dir).foreachBatch(run))
+    return store.read(name).filter("corrected").select(*FILE_KEY, "old_amount", "new_amount")
+
+
 def stream_product_history(spark: SparkSession, source_dir: str, schema: StructType,
                            store: TableStore, checkpoint_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:

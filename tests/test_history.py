@@ -1,11 +1,16 @@
-"""Product change history jobs against expected-result SQL, and the history laws."""
+"""Product change history jobs and monthly closes against expected-result SQL, and the history laws."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strata.operators.history import product_history
+from strata.operators.history import price_at, product_history, sales_around
+from strata.operators.positions import carry_forward, running_totals
+from strata.plans import closes
 from strata.plans import history as h
 from tests.oracle import assert_same
 
@@ -13,6 +18,8 @@ CASES = [
     (h.product_change_history, h.PRODUCT_HISTORY_SQL),
     (h.product_price_change_counts, h.PRODUCT_PRICE_CHANGE_COUNTS_SQL),
     (h.order_revenue_at_historical_price, h.ORDER_REVENUE_AT_HISTORICAL_PRICE_SQL),
+    (h.price_change_impact, h.PRICE_CHANGE_IMPACT_SQL),
+    (closes.revenue_restatements, closes.REVENUE_RESTATEMENTS_SQL),
 ]
 
 
@@ -39,3 +46,43 @@ def test_late_change_splits_and_restores_versions(spark):
     assert out == [("A", "2024-01-01 00:00:01", "2024-01-01 00:00:02"),
                    ("A", "2024-01-01 00:00:03", "None"),
                    ("B", "2024-01-01 00:00:02", "2024-01-01 00:00:03")]
+
+
+def test_prices_carry_forward_over_any_number_of_buckets(spark):
+    """Made-up versions of two products, one of them dated in the year 9999."""
+    day = [dt.datetime(2024, 1, n) for n in range(1, 29)]
+    history = spark.createDataFrame([(1, 5.0, day[3]), (1, None, day[9]), (1, 7.0, day[20]), (2, 1.0, day[0]),
+                                     (2, 2.0, dt.datetime(9999, 1, 1))], "product_id long, price double, start_date timestamp_ntz")
+    lines = spark.createDataFrame([(n, 1 + n % 2, None if n % 9 == 0 else day[n % 28]) for n in range(200)] + [(900, None, day[5])],
+                                  "order_id long, product_id long, order_time timestamp_ntz")
+    versions = history.collect()
+    for buckets in (None, 7):
+        found = price_at(lines, history, buckets=buckets).collect()
+        assert len(found) == 201
+        for row in found:
+            known = [v for v in versions if row.order_time and v.product_id == row.product_id and v.start_date <= row.order_time]
+            assert row.price_at_order == (max(known, key=lambda v: v.start_date).price if known else None)
+
+
+def test_running_totals_match_a_window(spark):
+    df = spark.range(3000).select((F.col("id") % 3).alias("g"), F.col("id"), (F.col("id") % 7).alias("a"),
+                                  F.when(F.col("id") % 5 > 0, F.col("id")).alias("b"))
+    w = Window.partitionBy("g").orderBy("id")
+    want = df.select("g", "id", F.sum("a").over(w).alias("a"), F.coalesce(F.sum("b").over(w), F.lit(0)).alias("b"))
+    got = running_totals(df, [F.col("id").asc()], ["g"], ["a", "b"], buckets=6)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    last = carry_forward(df, "id", ["g"], "b", buckets=6).collect()
+    want = {row.id: row.b for row in df.withColumn("b", F.last("b", ignorenulls=True).over(w)).collect()}
+    assert {row.id: row.b for row in last} == want
+
+
+def test_periods_hold_their_first_instant_only(spark):
+    """Made-up lines at the ends of the periods before and after a price change."""
+    noon = dt.datetime(2024, 5, 2, 12)
+    hours = [-25, -24, -1, 0, 23, 24]
+    lines = spark.createDataFrame([(1, noon + dt.timedelta(hours=h), float(10 ** n)) for n, h in enumerate(hours)],
+                                  "product_id long, order_time timestamp_ntz, total_amount double")
+    changes = spark.createDataFrame([(1, noon, 1.0, 2.0), (2, noon, 1.0, 2.0)],
+                                    "product_id long, changed_at timestamp_ntz, old_price double, new_price double")
+    found = {row.product_id: tuple(row)[4:] for row in sales_around(changes, lines, 24, buckets=3).collect()}
+    assert found == {1: (2, 110.0, 2, 11_000.0), 2: (0, None, 0, None)}
