@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import order_time
@@ -126,6 +129,56 @@ def duplicate_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame
 
 # -- DuckDB statements of the expected results -----------------------------------------------------------
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def delivery_health(datasets: Mapping[str, DataFrame], usual_days: int = 28) -> DataFrame:
+    """Rows and files landed per dataset and calendar day, beside the median of the days before.
+
+    Days without a delivery count as 0 from the dataset's first to its last landing day.
+    """
+    landed = _union([
+        rows.groupBy(F.to_date("delivered_at").alias("day"), "delivery_file").agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy("day").agg(F.sum("rows").alias("rows"), F.count("delivery_file").alias("files"))
+        .select(F.lit(name).alias("dataset"), "day", "rows", "files") for name, rows in datasets.items()])
+    days = landed.groupBy("dataset").agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    before = Window.partitionBy("dataset").orderBy("day").rowsBetween(-usual_days, -1)
+    return (days.join(landed, ["dataset", "day"], "left").na.fill(0, ["rows", "files"])
+            .withColumn("usual_rows", F.percentile("rows", F.lit(0.5)).over(before))
+            .withColumn("ratio", F.when(F.col("usual_rows") != 0, F.col("rows") / F.col("usual_rows"))))
+
+
+def delivery_health_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare each day's deliveries of the three datasets with the four weeks before."""
+    s = _src(spark, source_dir)
+    return delivery_health({name: s.read(name) for name in (CUSTOMERS, PRODUCTS, ORDER_LINES)})
+
+
+def rescued_fields(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """The fields that landed outside each dataset's schema, with their rows, values and landing times.
+
+    Each dataset's rows are first reduced to a row for each field and value, so a field that most rows
+    carry is counted where the rows are read.
+    """
+    values = _union([
+        rows.select(F.explode(F.from_json("_rescued_data", "map<string,string>")).alias("field", "value"), "delivered_at")
+        .filter("value is not null").groupBy("field", "value").agg(
+            F.count(F.lit(1)).alias("rows"), F.min("delivered_at").alias("first_landed"),
+            F.max("delivered_at").alias("last_landed"))
+        .select(F.lit(name).alias("dataset"), "*", F.col("field").isin(rows.columns).alias("known_column"))
+        for name, rows in datasets.items()])
+    return values.groupBy("dataset", "field").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("distinct_values"), F.min("first_landed").alias("first_landed"),
+        F.max("last_landed").alias("last_landed"), F.first("known_column").alias("known_column"))
+
+
+def rescued_field_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the fields that arrive outside the agreed schemas, to decide which to adopt."""
+    s = _src(spark, source_dir)
+    return rescued_fields({name: s.read(name) for name in (CUSTOMERS, PRODUCTS, ORDER_LINES)})
+
+
 PRODUCT_QUALITY_TAGS_SQL = """
 SELECT *, list_filter([CASE WHEN product_id IS NULL THEN 'product_id_not_null' END,
                        CASE WHEN product_name IS NULL THEN 'product_name_not_null' END],
@@ -191,3 +244,28 @@ WITH o AS (SELECT delivery_file, count(*) AS c FROM order_lines GROUP BY ALL),
            FROM (SELECT DISTINCT * FROM products) GROUP BY 2)
 SELECT dataset, delivery_file, rows, distinct_rows, rows - distinct_rows AS copies
 FROM d JOIN x USING (dataset, delivery_file)"""
+
+_ALL_DELIVERIES = """
+  SELECT 'customers' AS dataset, delivered_at, delivery_file, _rescued_data FROM customers
+  UNION ALL SELECT 'products', delivered_at, delivery_file, _rescued_data FROM products
+  UNION ALL SELECT 'order_lines', delivered_at, delivery_file, _rescued_data FROM order_lines"""
+
+DELIVERY_HEALTH_BY_DAY_SQL = f"""
+WITH landed AS (SELECT dataset, CAST(delivered_at AS DATE) AS day, count(*) AS rows,
+                       count(DISTINCT delivery_file) AS files
+                FROM ({_ALL_DELIVERIES}) GROUP BY 1, 2),
+days AS (SELECT dataset, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM landed GROUP BY dataset),
+filled AS (SELECT dataset, day, coalesce(rows, 0) AS rows, coalesce(files, 0) AS files
+           FROM days LEFT JOIN landed USING (dataset, day)),
+usual AS (SELECT *, median(rows) OVER (PARTITION BY dataset ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+                      AS usual_rows FROM filled)
+SELECT *, CASE WHEN usual_rows <> 0 THEN rows / usual_rows END AS ratio FROM usual"""
+
+RESCUED_FIELD_REPORT_SQL = f"""
+SELECT dataset, key AS field, count(*) AS rows, count(DISTINCT value ->> '$') AS distinct_values,
+       min(delivered_at) AS first_landed, max(delivered_at) AS last_landed,
+       (dataset, key) IN (SELECT (table_name, column_name) FROM information_schema.columns) AS known_column
+FROM ({_ALL_DELIVERIES}) AS d, json_each(d._rescued_data)
+WHERE json_type(d._rescued_data) = 'OBJECT' AND value ->> '$' IS NOT NULL
+GROUP BY ALL"""
