@@ -17,13 +17,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import union_find
+from strata.llm.key_filter import may_hold
 from strata.llm.words import distinct, mix, small_batches
 
 Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -36,7 +38,7 @@ class Similarity:
 
     ``shingler`` gives the shingle hashes of a batch of texts. Nodes are linked if
     ``100 * intersection >= percent * union``. Signatures have ``bands`` bands of ``rows`` values.
-    ``group_nodes`` and ``group_shingles`` bound what one task compares at a time.
+    ``rows`` is 1, 2, 4 or 8. ``group_nodes`` and ``group_shingles`` bound what one task compares at a time.
     """
 
     shingler: Shingler
@@ -58,6 +60,14 @@ class Similarity:
     def band_names(self) -> list[str]:
         return [f"band_{band}" for band in range(self.bands)]
 
+    def marks(self) -> list[Column]:
+        """The lowest byte of each signature value, eight in a number, from the bands' columns."""
+        low = F.lit(sum(0xFF << row * self.bits() for row in range(self.rows)) - (1 << 64 if self.rows == 8 else 0))
+        names, together = self.band_names(), 8 // self.rows
+        return [reduce(Column.bitwiseOR, (F.shiftleft(F.col(name).bitwiseAND(low), 8 * place)
+                                          for place, name in enumerate(names[at:at + together]))).alias(f"mark_{at}")
+                for at in range(0, self.bands, together)]
+
 
 def signatures(keys: np.ndarray, offsets: np.ndarray, values: int) -> np.ndarray:
     """Minimum and maximum of every set under each permutation: a row of ``values`` per set.
@@ -164,14 +174,14 @@ def _link_batch(pairs: list[np.ndarray]) -> pa.RecordBatch:
 
 def _alike(how: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Join the nodes of each band group whose signatures agree well."""
-    need = how.agreement()
+    places = 8 * len(range(0, how.bands, 8 // how.rows))
+    need = how.agreement() + places - how.bands * how.rows  # places without a value agree
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in _whole_groups(batches):
             nodes = table["node"].to_numpy()
-            bands = np.stack([table[name].to_numpy() for name in how.band_names()], 1)
-            marks = np.concatenate([(bands >> (row * how.bits())).astype(np.uint8)
-                                    for row in range(how.rows)], 1)
+            marks = np.stack([table[name].to_numpy() for name in table.column_names if name.startswith("mark_")], 1) \
+                .view(np.uint8)
             sizes = np.diff(bounds)
             first = bounds[:-1][sizes == 2]
             near = (marks[first] == marks[first + 1]).sum(1) >= need
@@ -253,13 +263,12 @@ def link_similar(items: DataFrame, sketches: DataFrame, how: Similarity) -> Data
     banded = nodes.select("node", F.explode(F.array(*(
         F.xxhash64(F.lit(band), name) for band, name in enumerate(how.band_names())))).alias("band"))
     shared = _meet(banded, "band", None, how.group_nodes)
-    marked = shared.join(nodes.select("node", *how.band_names()), "node") \
-        .select("group", "left", "right", "node", *how.band_names())
+    marked = shared.join(nodes.select("node", *how.marks()), "node").drop("_rows")
     # Nothing refers to the links once they are checkpointed, so Spark can delete their shuffle files.
     families = union_find(_sorted_groups(marked).mapInArrow(_alike(how), _LINKS).distinct())
     members = families.union(families.select("root", "root").distinct())
     keyed = _meet(members.join(nodes.select("node", "key", "n_shingles"), "node"), "root",
-                  F.col("n_shingles"), how.group_shingles)
-    texts = keyed.join(items.select("key", "text"), "key") \
-        .select("group", "left", "right", "node", "text")
+                  F.col("n_shingles"), how.group_shingles).checkpoint()
+    kept = items.filter(may_hold(keyed.select("key"), "key")).select("key", "text")
+    texts = keyed.join(kept, "key").select("group", "left", "right", "node", "text")
     return union_find(_sorted_groups(texts).mapInArrow(_confirmed(how), _LINKS))

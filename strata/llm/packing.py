@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from strata.llm.words import small_batches
 from strata.session import fresh_work_dir
@@ -28,6 +30,8 @@ from strata.sources.landing import table_path
 # How byte-level BPE vocabularies of this family split a text before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _TOKEN_BYTES = 4
+# The pattern's matcher gives up on white space much longer than this; such texts take another encoder.
+_LONG_SPACE = re.compile(r"\s{50000}")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -59,9 +63,14 @@ def tokenize(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = load_encoder(tokenizer), TaskContext.get().partitionId(), 0
+
+        def encode(text: str) -> list[int]:
+            if _LONG_SPACE.search(text):
+                return Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids
+            return encoder.encode(text, allowed_special="all")
+
         for batch in small_batches(batches):
-            ids = [np.array([*encoder.encode(text or "", allowed_special="all"), end], "<u4").tobytes()
-                   for text in batch["text"].to_pylist()]
+            ids = [np.array([*encode(text or ""), end], "<u4").tobytes() for text in batch["text"].to_pylist()]
             ends = before + np.cumsum([len(own) // _TOKEN_BYTES for own in ids])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(ids, pa.binary()), pa.array([part] * len(ids), pa.int32()),

@@ -17,7 +17,7 @@ from strata.sources.landing import table_path
 
 
 def _score(keys: Sequence[str], shard: int, weight: float) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64(*keys, F.lit(shard)), 11) + 0.5) / float(1 << 53)
+    uniform = (F.shiftrightunsigned(F.xxhash64(*keys, F.lit(shard)), 12) + 0.5) / float(1 << 52)
     return F.lit(float(weight)) / -F.ln(uniform)
 
 

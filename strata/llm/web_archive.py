@@ -198,21 +198,23 @@ def read_archives(files: DataFrame, split_bytes: int = 64 << 20) -> DataFrame:
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long")))
     splits = (files.filter("length > 0").select("path", "length", start.alias("start"))
               .withColumn("end", F.least("length", F.col("start") + split_bytes)))
-    return splits.repartition("path", "start").mapInArrow(run, RECORD)
+    # A stated number keeps these tiny rows from being merged into one task.
+    count = files.agg(F.sum(F.ceil(F.col("length") / split_bytes))).first()[0] or 1
+    return splits.repartition(int(count), "path", "start").mapInArrow(run, RECORD)
 
 
 def archive_pages(pages: DataFrame, shared_bytes: int = 100) -> DataFrame:
     """Pages (``page_id``, ``url``, ``html``) as records to archive, each payload stored once.
 
     Of pages with equal payloads of ``shared_bytes`` or more, those with the smallest ``page_id`` keep it and
-    the others refer to it. A null payload is an empty one.
+    the others refer to it. A null payload is an empty one. Pages without an id can't be found again and are left out.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    hashed = pages.select("page_id", F.col("url").alias("uri"), payload.alias("payload"),
+    hashed = pages.filter("page_id is not null").select("page_id", F.col("url").alias("uri"), payload.alias("payload"),
                           F.sha2(payload, 256).alias("payload_digest"))
     first = (hashed.filter(F.octet_length("payload") >= shared_bytes).groupBy("payload_digest")
              .agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
-             .filter("first < last").select("payload_digest", "first"))
+             .filter("first < last").select("payload_digest", "first").checkpoint())
     name = F.lit("urn:page:")
     return hashed.join(first, "payload_digest", "left").select(
         F.concat(name, F.col("page_id").cast("string")).alias("record_id"), "uri", "payload", "payload_digest",

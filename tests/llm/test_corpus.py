@@ -76,6 +76,14 @@ def test_packing_round_trip(odd_docs, no_docs, odd_rows):
     assert pack(no_docs, path).count() == 0
 
 
+def test_packing_takes_very_long_white_space(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "a" + " " * 1_000_000 + "\n" * 60_000 + "b"
+    pieces = pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), path).orderBy("start").collect()
+    ids = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist()
+    assert ids == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_languages_of_whole_and_mixed_texts(spark, odd_docs, no_docs, small_dir, odd_rows):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
     model = train(docs.filter("doc_id % 3 != 1"))
@@ -137,7 +145,8 @@ def test_neighbours_against_brute_force(spark):
 def test_archives_round_trip_from_any_range(spark, scratch):
     html = "<p>" + "same " * 50
     pages = [(1, "http://a.example/x y", html), (2, None, html), (3, "http://b.example", "short"), (4, "u", "short"),
-             (5, "u", None), (6, "u\r\nWARC-Type: none", "é" * 100_000), (7, "u", "\r\n\r\n" * 40), (2, None, html)]
+             (5, "u", None), (6, "u\r\nWARC-Type: none", "é" * 100_000), (7, "u", "\r\n\r\n" * 40), (2, None, html),
+             (None, "u", html)]
     pages = spark.createDataFrame(pages, "page_id long, url string, html string")
     files = write_archives(archive_pages(pages).repartition(3), scratch + "/archives")
     for size in (64 << 20, 97):
@@ -157,6 +166,15 @@ def test_copies_with_blank_lines_are_dropped_whole(spark, small_dir):
     assert sorted((r.doc_id, r.text) for r in kept) == [(1, text), (4, "\n\n")]
 
 
+def test_columns_named_like_a_stages_own_keep_their_values(spark, small_dir):
+    names = ["n_lines", "n_removed", "lang_pred", "lang_score", "lang_spans", "_words", "_removed", "node", "other_columns", "none"]
+    docs = spark.createDataFrame([(n, f"Some words of text number {n} that stand alone.", "en", *map(str, range(10)))
+                                  for n in range(3)], ["doc_id", "text", "lang", *names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, small_dir)
+        assert {tuple(row)[3:] for row in docs.collect()} == {tuple(map(str, range(10)))} and docs.count() == 3
+
+
 def test_pipeline_keeps_clean_documents_and_takes_odd_rows(spark, small_dir, odd_docs, no_docs):
     for docs in (odd_docs.withColumn("lang", F.when(F.col("doc_id") == 1, "en")), no_docs):
         for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from strata.llm.components import union_find
 from strata.llm.decontamination import remove_passages
+from strata.llm.key_filter import may_hold
 from strata.llm.line_dedup import drop_repeated_lines
 from strata.llm.near_duplicates import drop_near_duplicates, near_duplicates, word_similarity
 from strata.llm.substring_dedup import remove_repeated_passages
@@ -150,3 +154,44 @@ def test_benchmark_passages_are_cut_out(spark, odd_docs, no_docs, odd_rows):
     assert half._hits == 8
     assert remove_passages(odd_docs, items.limit(0)).filter("_hits > 0").count() == 0
     assert remove_passages(odd_docs, items).count() == len(odd_rows) and remove_passages(no_docs, items).count() == 0
+
+
+def test_lines_match_brute_force(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text").filter("doc_id < 250")
+    texts = {row.doc_id: row.text for row in docs.collect()}
+    lines = [(doc_id, at, line) for doc_id, text in sorted(texts.items()) for at, line in enumerate((text or "").split("\n"))
+             if line.strip()]
+    first, sets = {}, {}
+    for number, (_, _, line) in enumerate(lines):
+        first.setdefault(line, number)
+    for line, number in first.items():
+        sets[number] = {line[at:at + 5] for at in range(max(1, len(line) - 4))}
+    holders = {}
+    for number, own in sets.items():
+        for shingle in own:
+            holders.setdefault(shingle, []).append(number)
+    links = []
+    for number, own in sets.items():
+        shared = Counter(other for shingle in own for other in holders[shingle] if other < number)
+        links += [(other, number) for other, both in shared.items() if 100 * both >= 80 * (len(own) + len(sets[other]) - both)]
+    root, removed = _components(sets, links), {}
+    for number, (doc_id, at, line) in enumerate(lines):
+        if root[first[line]] != number:
+            removed.setdefault(doc_id, set()).add(at)
+    assert links and removed
+    for row in drop_repeated_lines(docs).collect():
+        kept = [line for at, line in enumerate((texts[row.doc_id] or "").split("\n")) if at not in removed.get(row.doc_id, ())]
+        assert (row.text or "") == "\n".join(kept) and row.n_removed == len(removed.get(row.doc_id, ()))
+
+
+def test_keys_that_pass_the_filter_hold_all_partners(spark):
+    hashed = spark.range(20_000).select("id", F.xxhash64("id").alias("key"))
+    passed = hashed.filter(may_hold(hashed.filter("id % 100 = 0").select("key"), "key"))
+    assert passed.filter("id % 100 = 0").count() == 200 and passed.count() < 400
+    assert hashed.filter(may_hold(hashed.limit(0).select("key"), "key")).count() == 0
+
+
+def test_documents_of_very_many_lines(spark):
+    text = "\n".join(f"Line {n // 2} of a long made-up list" for n in range(60_000))
+    row = drop_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.n_lines == 60_000 and row.n_removed >= 30_000 and row.text.startswith("Line 0 of a")
