@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_root
+from strata.session import checkpoint_root, release_shuffles
 
 
 def _pass_on(links: DataFrame, larger: bool) -> DataFrame:
@@ -38,6 +38,7 @@ def union_find(links: DataFrame) -> DataFrame:
     """
     checkpoint_root(links.sparkSession)
     links, state = links.checkpoint(), None
+    release_shuffles(links.sparkSession)
     while True:
         links = _pass_on(_pass_on(links, larger=True), larger=False).checkpoint()
         seen = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

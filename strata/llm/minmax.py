@@ -234,9 +234,11 @@ def _meet(members: DataFrame, group: str, weight: F.Column | None, limit: int) -
     A group of up to ``limit`` (rows, or the sum of ``weight``) stays whole. A larger one is cut
     into chunks, and each row goes to the meetings of its chunk with every other.
     """
-    size = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    # The groups are counted where they are joined: both read one exchange, so it holds the same columns.
+    members = members.repartition(group)
+    rows = F.count("node")
     groups = (members.groupBy(F.col(group).alias("group"))
-              .agg(F.count(F.lit(1)).alias("_rows"), size.alias("_size")).filter("_rows > 1")
+              .agg(rows.alias("_rows"), (rows if weight is None else F.sum(weight)).alias("_size")).filter("_rows > 1")
               .select("group", F.ceil(F.col("_size") * 2 / limit).alias("_chunks"), "_size"))
     chunk = F.pmod(F.xxhash64("node"), F.col("_chunks"))
     met = F.when(F.col("_size") <= limit, F.array(F.lit(0).cast("long"))) \

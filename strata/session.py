@@ -75,6 +75,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files that no table refers to any more.
+
+    It does so when the driver's JVM collects garbage, which may be long after a checkpoint has replaced them.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/strata-{purpose}-{uuid.uuid4().hex[:12]}"
