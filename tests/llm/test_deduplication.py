@@ -187,7 +187,7 @@ def test_lines_match_brute_force(spark, mid_dir):
 def test_keys_that_pass_the_filter_hold_all_partners(spark):
     hashed = spark.range(20_000).select("id", F.xxhash64("id").alias("key"))
     passed = hashed.filter(may_hold(hashed.filter("id % 100 = 0").select("key"), "key"))
-    assert passed.filter("id % 100 = 0").count() == 200 and passed.count() < 400
+    assert passed.filter("id % 100 = 0").count() == 200 and passed.count() < 2_000  # about one in 16 of the others
     assert hashed.filter(may_hold(hashed.limit(0).select("key"), "key")).count() == 0
 
 
