@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from strata.llm.components import union_find
 from strata.llm.key_filter import may_hold
 from strata.llm.words import distinct, mix, small_batches
-from strata.session import checkpoint_root, release_shuffles
+from strata.session import fresh_work_dir, release_shuffles
 
 Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 _LINKS = "a long, b long"
@@ -266,10 +266,13 @@ def link_similar(items: DataFrame, sketches: DataFrame, how: Similarity) -> Data
     banded = nodes.select("node", F.explode(F.array(*(
         F.xxhash64(F.lit(band), name) for band, name in enumerate(how.band_names())))).alias("band"))
     # Few nodes share a band with another. Once these are stored, the exchange of all bands can go.
-    checkpoint_root(items.sparkSession)
-    shared = _meet(banded, "band", None, how.group_nodes).drop("_rows").checkpoint()
-    release_shuffles(items.sparkSession)
-    marked = shared.join(nodes.select("node", *how.marks()), "node")
+    spark = items.sparkSession
+    stored = fresh_work_dir(spark, "shared-bands")
+    _meet(banded, "band", None, how.group_nodes).write.parquet(stored)
+    release_shuffles(spark)
+    marks = sketches.filter("node is not null").select("node", *how.marks())  # half as long as the bands
+    marks = marks.groupBy("node").agg(*(F.min(name).alias(name) for name in marks.columns[1:]))
+    marked = spark.read.parquet(stored).join(marks, "node")
     # Nothing refers to the links once they are checkpointed, so Spark can delete their shuffle files.
     families = union_find(_sorted_groups(marked).mapInArrow(_alike(how), _LINKS).distinct())
     members = families.union(families.select("root", "root").distinct())
