@@ -269,10 +269,11 @@ def link_similar(items: DataFrame, sketches: DataFrame, how: Similarity) -> Data
     spark = items.sparkSession
     stored = fresh_work_dir(spark, "shared-bands")
     _meet(banded, "band", None, how.group_nodes).write.parquet(stored)
+    shared = spark.read.parquet(stored)
     release_shuffles(spark)
     marks = sketches.filter("node is not null").select("node", *how.marks())  # half as long as the bands
     marks = marks.groupBy("node").agg(*(F.min(name).alias(name) for name in marks.columns[1:]))
-    marked = spark.read.parquet(stored).join(marks, "node")
+    marked = shared.join(marks, "node")
     # Nothing refers to the links once they are checkpointed, so Spark can delete their shuffle files.
     families = union_find(_sorted_groups(marked).mapInArrow(_alike(how), _LINKS).distinct())
     members = families.union(families.select("root", "root").distinct())
