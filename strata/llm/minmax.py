@@ -255,6 +255,25 @@ def _sorted_groups(df: DataFrame) -> DataFrame:
     return df.repartition("group", "left", "right").sortWithinPartitions("group", "left", "right")
 
 
+def _shared_bands(sketches: DataFrame, how: Similarity) -> DataFrame:
+    """The nodes that share a band with another, dealt so that they meet: few of all.
+
+    One half of the bands is exchanged after the other. What is shared is stored, so the first
+    half's exchange can go before the second one starts.
+    """
+    spark = sketches.sparkSession
+    stored, bands = fresh_work_dir(spark, "shared-bands"), list(enumerate(how.band_names()))
+    for half in filter(None, (bands[::2], bands[1::2])):
+        nodes = (sketches.filter("node is not null").groupBy("node")
+                 .agg(*(F.min(name).alias(name) for _, name in half)))
+        banded = nodes.select("node", F.explode(F.array(*(
+            F.xxhash64(F.lit(band), name) for band, name in half))).alias("band"))
+        _meet(banded, "band", None, how.group_nodes).write.mode("append").parquet(stored)
+        shared = spark.read.parquet(stored)
+        release_shuffles(spark)
+    return shared
+
+
 def link_similar(items: DataFrame, sketches: DataFrame, how: Similarity) -> DataFrame:
     """(node, root) of every node that is linked, directly or not, with a smaller one.
 
@@ -262,22 +281,15 @@ def link_similar(items: DataFrame, sketches: DataFrame, how: Similarity) -> Data
     """
     # Rows of a node agree in all but their keys.
     nodes = (sketches.filter("node is not null").groupBy("node")
-             .agg(*(F.min(name).alias(name) for name in ("key", "n_shingles", *how.band_names()))))
-    banded = nodes.select("node", F.explode(F.array(*(
-        F.xxhash64(F.lit(band), name) for band, name in enumerate(how.band_names())))).alias("band"))
-    # Few nodes share a band with another. Once these are stored, the exchange of all bands can go.
-    spark = items.sparkSession
-    stored = fresh_work_dir(spark, "shared-bands")
-    _meet(banded, "band", None, how.group_nodes).write.parquet(stored)
-    shared = spark.read.parquet(stored)
-    release_shuffles(spark)
+             .agg(F.min("key").alias("key"), F.min("n_shingles").alias("n_shingles")))
+    shared = _shared_bands(sketches, how)
     marks = sketches.filter("node is not null").select("node", *how.marks())  # half as long as the bands
     marks = marks.groupBy("node").agg(*(F.min(name).alias(name) for name in marks.columns[1:]))
     marked = shared.join(marks, "node")
     # Nothing refers to the links once they are checkpointed, so Spark can delete their shuffle files.
     families = union_find(_sorted_groups(marked).mapInArrow(_alike(how), _LINKS).distinct())
     members = families.union(families.select("root", "root").distinct())
-    keyed = _meet(members.join(nodes.select("node", "key", "n_shingles"), "node"), "root",
+    keyed = _meet(members.join(nodes, "node"), "root",
                   F.col("n_shingles"), how.group_shingles).checkpoint()
     kept = items.filter(may_hold(keyed.select("key"), "key")).select("key", "text")
     texts = keyed.join(kept, "key").select("group", "left", "right", "node", "text")
