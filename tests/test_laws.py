@@ -286,3 +286,13 @@ def test_quarantine_splits_rows_without_loss(spark, data_root, scratch):
             if ds == dataset:
                 assert per_rule.get(rule, 0) == n
     assert failed[("customers", "customer_id_not_null")] > 0
+
+
+def test_a_table_takes_the_columns_of_its_new_files(spark, scratch):
+    store = TableStore(spark, scratch, "law_columns")
+    store.overwrite(spark.createDataFrame([(1, "a")], "id long, name string"), "t")
+    wider = TableStore(spark, f"{scratch}/other", "law_columns")
+    for _ in range(2):
+        wider.overwrite(spark.createDataFrame([(1, "a", 2.0)], "id long, name string, price double"), "t")
+        assert [tuple(row) for row in spark.table("law_columns.t").collect()] == [(1, "a", 2.0)]
+    assert store.read_snapshot("t").columns == ["id", "name"]
