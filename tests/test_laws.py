@@ -296,3 +296,9 @@ def test_a_table_takes_the_columns_of_its_new_files(spark, scratch):
         wider.overwrite(spark.createDataFrame([(1, "a", 2.0)], "id long, name string, price double"), "t")
         assert [tuple(row) for row in spark.table("law_columns.t").collect()] == [(1, "a", 2.0)]
     assert store.read_snapshot("t").columns == ["id", "name"]
+
+
+def test_buckets_are_stored_as_parquet(spark):
+    from strata.operators.positions import range_buckets
+    files = range_buckets(spark.range(100), [F.col("id").asc()], buckets=3).inputFiles()
+    assert files and all(name.endswith(".parquet") for name in files)
