@@ -302,3 +302,17 @@ def test_buckets_are_stored_as_parquet(spark):
     from strata.operators.positions import range_buckets
     files = range_buckets(spark.range(100), [F.col("id").asc()], buckets=3).inputFiles()
     assert files and all(name.endswith(".parquet") for name in files)
+
+
+def test_few_tasks_list_many_landing_folders(spark, scratch):
+    spark.range(60).withColumn("delivery", F.col("id")).coalesce(1).write.partitionBy("delivery").parquet(f"{scratch}/in")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "listing")
+    try:
+        spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("listing")
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= 16
