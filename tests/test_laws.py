@@ -231,6 +231,38 @@ def test_a_merge_lost_before_publishing_leaves_the_table_whole(spark, scratch, m
         assert _rows(store.merge_partitions(batch, "f", "part", merge)) == [(1, 1.0, 1), (2, 20.0, 2), (3, 3.0, 2)]
 
 
+def test_merge_by_key_leaves_other_rows_in_place(spark, scratch, monkeypatch):
+    from strata.operators.dedup import latest_by_key
+    from strata.sources import store as module
+    store, schema = TableStore(spark, scratch, "law_keys"), "id long, version int, key long"
+
+    def merge(old, new):
+        return latest_by_key(new if old is None else old.unionByName(new), ["id"], ["version", "key"])
+
+    def load(*rows):
+        store.merge_by_key(spark.createDataFrame(rows, schema), "f", ["id"], merge, waiting=F.col("key").isNull())
+        return _rows(store.read("f").select("id", "version", "key"))
+
+    def half(*args):
+        module_publish(*args[:4], args[4][:1])
+        raise RuntimeError("lost")
+
+    load((1, 1, 7), (None, 1, 7))
+    first = set(store.read("f").inputFiles())
+    assert load((2, 1, 7), (3, 1, None)) == _rows(spark.createDataFrame(
+        [(1, 1, 7), (None, 1, 7), (2, 1, 7), (3, 1, None)], schema))
+    assert first < set(store.read("f").inputFiles())
+    want = _rows(spark.createDataFrame([(1, 1, 7), (None, 2, 7), (2, 1, 7), (3, 2, 7)], schema))
+    module_publish, batch = module.publish_partitions, [(None, 2, 7), (2, 0, 7), (3, 2, 7)]
+    with monkeypatch.context() as patched:
+        patched.setattr(module, "publish_partitions", half)
+        with pytest.raises(RuntimeError, match="lost"):
+            load(*batch)
+    assert set(want) <= set(_rows(store.read("f").select("id", "version", "key")))
+    assert load(*batch) == want
+    assert load(*batch) == want
+
+
 def test_late_and_moved_lines_are_counted(spark, scratch):
     """Made-up lines: a copy and an old line land days late, and a correction empties its order day."""
     from strata.streaming import tables
