@@ -1,20 +1,18 @@
-"""Encode and decode texts with a byte-level BPE vocabulary, by Spark's higher-order functions.
+"""Encode and decode texts with a byte-level BPE vocabulary.
 
 A text is split into words, and a word never depends on its neighbours. So documents are taken in
-blocks, and each distinct word of a block is encoded once, however often it occurs. Spark folds the
-merges over the word's bytes: each step joins the neighbouring parts whose union has the lowest rank,
-and the leftmost of them if several have it. The ranks are a literal in the query, and a token's rank is
-its id.
+blocks, and each distinct word of a block is encoded once, however often it occurs. Merges start from a
+word's bytes: each step joins the neighbouring parts whose union has the lowest rank, and the leftmost
+of them if several have it. A token's rank is its id. Ids are decoded by Spark's higher-order functions.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
-import json
 import os
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -28,9 +26,10 @@ from strata.llm.words import small_batches
 from strata.sources.landing import table_path
 
 BLOCK_BYTES = 16 << 20
-# A fold's work grows with the square of a word's length. Longer words are merged with a heap.
-FOLDED_BYTES = 128
-_BUCKETS = 65_537  # a prime number
+# Searching all parts at each step takes time that grows with the square of a word's length. Longer words are merged
+# with a heap.
+SHORT_BYTES = 128
+_NO_TOKEN = 1 << 62
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -39,51 +38,19 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def _bucket(left: Column | int, right: Column | int) -> Column | int:
-    """Where a pair of tokens is filed. The bucket and the right token tell the left one."""
-    return (left * 31 + right) % _BUCKETS
-
-
-def _merge_map(ranks: dict[bytes, int], row: Column) -> Column:
-    """The token that each two neighbouring tokens make: an array of small maps from the right one, since
-    Spark searches a map from its start.
-
-    The literal is text, which tasks load quickly, and is read once for each ``row`` (a column without nulls).
-    """
-    if max(ranks.values()) >= _BUCKETS:
-        raise ValueError(f"ranks must be below {_BUCKETS}")
-    buckets: list[tuple[list[int], list[int]]] = [([], []) for _ in range(_BUCKETS)]
-    for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-            if left is not None and right is not None:
-                rights, made = buckets[_bucket(left, right)]
-                rights.append(right)
-                made.append(rank)
-    literal = json.dumps([{"rights": rights, "made": made} for rights, made in buckets], separators=(",", ":"))
-    known = F.from_json(F.when(row.isNotNull(), F.lit(literal)), "array<struct<rights: array<int>, made: array<int>>>")
-    return F.transform(known, lambda bucket: F.map_from_arrays(bucket["rights"], bucket["made"]))
-
-
-def merge_word(tokens: Column, merges: Column) -> Column:
-    """The ids of a word given as the ids of its single bytes."""
-    rest = F.lit(FOLDED_BYTES)
-
-    def merge(parts: Column, _: Column) -> Column:
-        def join(made: Column) -> Column:
-            return _bound(F.array_position(made, F.array_min(made)).cast("int"), lambda at: F.when(
-                at.isNull(), parts).otherwise(F.concat(F.slice(parts, F.lit(1), at - 1), F.array(F.array_min(made)),
-                                                       F.slice(parts, at + 2, rest))))
-
-        return _bound(F.zip_with(parts, F.slice(parts, F.lit(2), rest), lambda left, right: F.try_element_at(
-            F.get(merges, _bucket(left, right)), right)), join)
-
-    return F.aggregate(F.slice(tokens, F.lit(2), rest), tokens, merge)
+def merge_short(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """The parts of a word after all merges."""
+    parts = [word[at:at + 1] for at in range(len(word))]
+    made = [ranks.get(left + right, _NO_TOKEN) for left, right in zip(parts, parts[1:])]
+    while made and (rank := min(made)) != _NO_TOKEN:
+        at = made.index(rank)
+        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        del made[at]
+        if at:
+            made[at - 1] = ranks.get(parts[at - 1] + parts[at], _NO_TOKEN)
+        if at < len(made):
+            made[at] = ranks.get(parts[at] + parts[at + 1], _NO_TOKEN)
+    return parts
 
 
 def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
@@ -118,55 +85,36 @@ def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return parts
 
 
-def _word_blocks(tokenizer: str, block_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Blocks of documents: their distinct words, and each document as numbers of these words."""
+def encode(docs: DataFrame, tokenizer: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """(doc_id, ids): the token ids of each document (``doc_id``, ``text``).
 
+    A null or empty text has no ids. Repeated rows are encoded as often as they occur; other columns
+    are left out. ``tokenizer`` is the path of a rank file that every executor can read; it must
+    hold all single bytes. No special tokens are recognised or added.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, ranks = regex.compile(PIECES).findall, load_ranks(tokenizer)
-        letters = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
 
-        def start(word: bytes) -> list[int]:
-            """A word as the tokens from which its merges go on."""
+        def coded(word: bytes) -> list[int]:
             if word in ranks:
                 return [ranks[word]]
-            if len(word) > FOLDED_BYTES:
-                return [ranks[part] for part in merge_long(word, ranks)]
-            return letters[np.frombuffer(word, np.uint8)].tolist()
+            merge = merge_short if len(word) <= SHORT_BYTES else merge_long
+            return [ranks[part] for part in merge(word, ranks)]
 
         for batch in small_batches(batches, limit=block_bytes):
             numbers: defaultdict[str, int] = defaultdict(count().__next__)
-            docs = []
+            places = []  # each document as numbers of distinct words
             for text in batch["text"].to_pylist():
                 words = split(text or "")
-                docs.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-            bounds = pa.array(np.cumsum([0, *map(len, docs)]), pa.int32())
-            places = pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(docs)))
-            both = pa.StructArray.from_arrays([batch["doc_id"], places], ["doc_id", "places"])
+                places.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+            known = pa.array([coded(word.encode()) for word in numbers], pa.list_(pa.int32()))
+            joined = known.take(pa.array(np.concatenate(places)))
+            ends = joined.offsets.to_numpy()[np.cumsum([0, *map(len, places)])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([[start(word.encode()) for word in numbers]], pa.list_(pa.list_(pa.int32()))),
-                 pa.ListArray.from_arrays(pa.array([0, len(both)], pa.int32()), both)], ["words", "docs"])
-
-    return run
-
+                [batch["doc_id"], pa.ListArray.from_arrays(pa.array(ends), joined.values)], ["doc_id", "ids"])
 
-def encode(docs: DataFrame, tokenizer: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """(doc_id, ids): the token ids of each document (``doc_id``, ``text``).
-
-    A null or empty text has no ids. Repeated rows are encoded as often as they occur; other columns
-    are left out. ``tokenizer`` is the path of a rank file that every executor can read; it must
-    hold all single bytes. No special tokens are recognised or added.
-    """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    blocks = docs.select("doc_id", "text").mapInArrow(
-        _word_blocks(tokenizer, block_bytes),
-        f"words array<array<int>>, docs array<struct<doc_id: {kind}, places: array<int>>>")
-    # A long word's merges are done.
-    coded = _bound(_merge_map(load_ranks(tokenizer), F.col("words")), lambda merges: F.transform("words", lambda word: F.when(
-        F.size(word).between(2, FOLDED_BYTES), merge_word(word, merges)).otherwise(word)))
-    joined = _bound(coded, lambda ids: F.transform("docs", lambda doc: F.struct(
-        doc["doc_id"].alias("doc_id"),
-        F.flatten(F.transform(doc["places"], lambda place: F.get(ids, place))).alias("ids"))))
-    return blocks.select(F.inline(joined))
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:

@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.byte_bpe import decode, encode, encode_and_decode_documents, load_ranks, merge_long
+from strata.llm.byte_bpe import decode, encode, encode_and_decode_documents, load_ranks, merge_long, merge_short
 from strata.llm.packing import PIECES
 
 
@@ -53,7 +53,8 @@ def test_long_words_merge_in_the_same_order(ranks_path, library):
     ranks, rng = load_ranks(ranks_path), random.Random(2)
     for _ in range(300):
         word = "".join(rng.choices("aaabetn", k=rng.randrange(1, 300)))
-        assert [ranks[part] for part in merge_long(word.encode(), ranks)] == library.encode_ordinary(word)
+        for merge in (merge_long, merge_short):
+            assert [ranks[part] for part in merge(word.encode(), ranks)] == library.encode_ordinary(word)
 
 
 def test_every_column_of_the_documents_report(spark, small_dir, library):
