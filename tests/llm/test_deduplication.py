@@ -12,6 +12,7 @@ from strata.llm.components import union_find
 from strata.llm.decontamination import remove_passages
 from strata.llm.key_filter import may_hold
 from strata.llm.line_dedup import drop_repeated_lines
+from strata.llm.minmax import _meet
 from strata.llm.near_duplicates import drop_near_duplicates, near_duplicates, word_similarity
 from strata.llm.substring_dedup import remove_repeated_passages
 
@@ -55,6 +56,14 @@ def _edited(count: int) -> list[tuple[int, str]]:
     return out
 
 
+def test_groups_of_the_same_nodes_meet_once(spark):
+    groups = {1: (5, 6), 2: (6, 5), 3: (5, 7), 4: (8,)}
+    members = spark.createDataFrame([(band, node) for band, nodes in groups.items() for node in nodes], "band long, node long")
+    for limit in (100, 1):
+        met = _meet(members, "band", None, limit).distinct().groupBy("group").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
+        assert sorted(row.nodes for row in met.collect()) == [[5, 6], [5, 7]]
+
+
 def test_near_duplicates_match_brute_force_whole_and_in_chunks(spark):
     rows = _edited(9)
     sets = {n: {tuple(_words(text)[i:i + 4]) for i in range(77)} for n, text in rows}
