@@ -4,6 +4,7 @@ duplicate source keys, SCD2 intervals chain, schema conformance names missing co
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -64,6 +65,30 @@ def test_positions_match_a_window(spark):
     assert _rows(got.select("g", "v", "id", "position", "run")) == _rows(want)
 
 
+def test_a_store_drops_only_what_it_replaced(spark, scratch):
+    store = TableStore(spark, scratch, "law_replaced")
+    first = store.commit(spark.range(3), "t").inputFiles()
+    second = store.commit(spark.range(4), "t").inputFiles()
+    store.drop_replaced()
+    left = {path for path in Path(scratch).rglob("*.parquet")}
+    assert {path.name for path in left} == {file.rsplit("/", 1)[1] for file in second}
+    assert first and store.read("t").count() == 4
+
+
+def test_a_snapshot_merges_only_new_deliveries(spark, small_dir, scratch):
+    sources, store = Sources(spark, small_dir), TableStore(spark, scratch, "law_snapshot")
+    loader, cut = GoldLoader(spark, store), F.lit("2024-02-01").cast("timestamp_ntz")
+    early = sources.order_lines.filter(F.col("delivered_at") < cut)
+    known = loader.load(sources.customers, sources.products, early, "2024-02-01", snapshot=True).fact
+    before, partitions = _rows(known), "SHOW PARTITIONS law_snapshot.fact_orders"
+    merged = [row[0] for row in spark.sql(partitions).collect()]
+    again = loader.load(sources.customers, sources.products, early, "2024-02-01", snapshot=True).fact
+    assert _rows(again) == before and [row[0] for row in spark.sql(partitions).collect()] == merged
+    whole = loader.load(sources.customers, sources.products, sources.order_lines, "2024-02-01", snapshot=True).fact
+    other = GoldLoader(spark, TableStore(spark, f"{scratch}/other", "law_whole"))
+    assert _rows(whole) == _rows(other.load(sources.customers, sources.products, sources.order_lines, "2024-02-01").fact)
+
+
 def test_latest_row_wins_whatever_the_order(spark):
     # Made-up deliveries of one customer; the later landing wins, NULL customer ids are dropped.
     rows = [(1, "Ann", "Lee", "old@x.example", 1, None, "f1", dt.datetime(2024, 1, 1)),
