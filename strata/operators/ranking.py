@@ -4,7 +4,7 @@ The silver order job ranks orders within each year by amount. A window
 partitioned by year would sort each year's rows in one task, and there are
 only a handful of years, so at scale a few tasks would each hold a quarter of
 the table. Instead rows are range-bucketed on (year, amount, tie-break) and
-ranked inside their bucket by one window; a small table of per-bucket
+ranked inside their bucket as it is written; a small table of per-bucket
 statistics (rows, distinct amounts, first and last amount, size of the last
 tie group) then gives every bucket its offsets, including the tie groups that
 straddle a bucket boundary. The result equals the three window functions
@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.positions import BUCKET, SALT, range_buckets
+from strata.operators.positions import BUCKET, DENSE_PLACE, PLACE, TIE_PLACE, numbered_buckets
 
 DENSE, RANK, ROW = "dense_rank", "rank", "row_number"
 DEFAULT_NAMES = {DENSE: "flag", RANK: "rank_flag", ROW: "row_num"}
@@ -65,38 +65,31 @@ def add_rankings(df: DataFrame, partition: Sequence[str], value: str, descending
     partition = list(partition)
     val = F.col(value)
     val_order = val.desc_nulls_last() if descending else val.asc_nulls_last()
-    ranged = range_buckets(df, [val_order, *tie_break], partition, buckets)
-
-    # One window per (bucket, partition value): row number, and rank and dense rank derived from
-    # where the value changes, so all three share one sort.
-    w = Window.partitionBy(BUCKET, *partition).orderBy(val_order, *tie_break, F.col(SALT))
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = ~val.eqNullSafe(F.lag(value).over(w)) | F.lag(F.lit(1)).over(w).isNull()
-    local = (ranged.withColumn("_ln", F.row_number().over(w))
-             .withColumn("_start", starts)
-             .withColumn("_ld", F.sum(F.col("_start").cast("long")).over(upto))
-             .withColumn("_lr", F.max(F.when(F.col("_start"), F.col("_ln"))).over(upto)))
+    local = numbered_buckets(df, [val_order, *tie_break], partition, ties=value, buckets=buckets)
     stats = local.groupBy(BUCKET, *partition).agg(
-        F.count(F.lit(1)).alias("_n"), F.max("_ld").alias("_d"), F.max("_lr").alias("_maxrank"),
-        F.min_by(value, "_ln").alias("_fa"), F.max_by(value, "_ln").alias("_la"))
-    offsets = _bucket_offsets(stats, partition).select(
+        F.max(PLACE).alias("_n"), F.max(DENSE_PLACE).alias("_d"), F.max(TIE_PLACE).alias("_maxrank"),
+        F.min_by(value, PLACE).alias("_fa"), F.max_by(value, PLACE).alias("_la"))
+    # Only a bucket's first partition value can go on from an earlier bucket.
+    offsets = F.broadcast(_bucket_offsets(stats, partition).filter("_off_n > 0").select(
         F.col(BUCKET).alias("_o_b"), *[F.col(p).alias(f"_o_{p}") for p in partition],
-        "_off_n", "_off_d", "_cont", "_carried", "_fa")
+        "_off_n", "_off_d", "_cont", "_carried", "_fa"))
     cond = F.col(BUCKET) == F.col("_o_b")
     for p in partition:
         cond = cond & F.col(p).eqNullSafe(F.col(f"_o_{p}"))
-    joined = local.join(offsets, cond, "left")
+    joined = local.join(offsets, cond, "left").withColumns({
+        "_cont": F.coalesce("_cont", F.lit(False)), "_off_n": F.coalesce("_off_n", F.lit(0)),
+        "_off_d": F.coalesce("_off_d", F.lit(0))})
     continued = F.col("_cont") & val.eqNullSafe(F.col("_fa"))
     cols = [F.col(c) for c in df.columns]
     if DENSE in kinds:
-        dense = F.col("_off_d") + F.col("_ld") - F.col("_cont").cast("long")
+        dense = F.col("_off_d") + F.col(DENSE_PLACE) - F.col("_cont").cast("long")
         cols.append(dense.cast("int").alias(names[DENSE]))
     if RANK in kinds:
         rank = F.when(continued, F.col("_off_n") + 1 - F.col("_carried")) \
-            .otherwise(F.col("_off_n") + F.col("_lr"))
+            .otherwise(F.col("_off_n") + F.col(TIE_PLACE))
         cols.append(rank.cast("int").alias(names[RANK]))
     if ROW in kinds:
-        cols.append((F.col("_off_n") + F.col("_ln")).cast("int").alias(names[ROW]))
+        cols.append((F.col("_off_n") + F.col(PLACE)).cast("int").alias(names[ROW]))
     return joined.select(*cols)
 
 

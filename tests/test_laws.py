@@ -65,6 +65,14 @@ def test_positions_match_a_window(spark):
     assert _rows(got.select("g", "v", "id", "position", "run")) == _rows(want)
 
 
+def test_positions_exchange_whole_rows_once(spark):
+    # Made-up amounts, one of them null.
+    df = spark.range(0, 900).select((F.col("id") % 50).alias("g"), F.col("id"), F.when(F.col("id") != 7, 0.5).alias("v"))
+    got = ordered_positions(df, [F.col("id").asc()], ["g"], value="v", running_col="run", buckets=5)
+    joins = got._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in joins and got.filter("g = 7").agg(F.max("run"), F.max("position")).first() == (8.5, 18)
+
+
 def test_a_store_drops_only_what_it_replaced(spark, scratch):
     store = TableStore(spark, scratch, "law_replaced")
     first = store.commit(spark.range(3), "t").inputFiles()
